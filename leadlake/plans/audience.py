@@ -299,14 +299,22 @@ def approx_plan_audience_counts(
         exact = plan_audience_counts(leads, plans)
         return exact.select("downplancode", F.col("n_leads").cast("double").alias("n_leads_est"))
     sampled = leads.sample(withReplacement=False, fraction=fraction, seed=seed)
-    c = plan_audience_counts(sampled, plans)
-    est = F.col("n_leads") / F.lit(fraction)
-    sd = F.sqrt(F.col("n_leads") * F.lit(1.0 - fraction)) / F.lit(fraction)
-    bound = F.greatest(est * F.lit(rel_error), F.lit(abs_error))
-    scored = c.select("downplancode", est.alias("est"), ((F.lit(APPROX_Z) * sd) <= bound).alias("ok"))
-    good = scored.where("ok").select("downplancode", F.col("est").alias("n_leads_est"))
-    unsure = plans.join(scored.where(~F.col("ok")).select("downplancode"), "downplancode", "left_semi")
-    exact = plan_audience_counts(leads, unsure).select(
+    # One row per plan comes back to the driver; the plan table is the
+    # bounded side (see MAX_BROADCAST_PLANS).
+    spark = leads.sparkSession
+    estimates, unsure = [], []
+    for r in plan_audience_counts(sampled, plans).collect():
+        n = r.n_leads
+        est = n / fraction
+        sd = (n * (1.0 - fraction)) ** 0.5 / fraction
+        if APPROX_Z * sd <= max(rel_error * est, abs_error):
+            estimates.append((r.downplancode, float(est)))
+        else:
+            unsure.append(r.downplancode)
+    good = spark.createDataFrame(estimates, "downplancode string, n_leads_est double")
+    if not unsure:
+        return good
+    exact = plan_audience_counts(leads, plans.where(F.col("downplancode").isin(unsure))).select(
         "downplancode", F.col("n_leads").cast("double").alias("n_leads_est")
     )
     return good.unionByName(exact)
