@@ -21,16 +21,21 @@ from leadlake.plans import messages as L
 from leadlake.plans import records as R
 from leadlake.plans import uploads as U
 from leadlake.schemas import TOPICS
-from leadlake.session import apply_settings, new_work_dir
+from leadlake.session import apply_settings, new_work_dir, spread
 from leadlake.sources.tables import read_table, table_path
 from leadlake.sources.topics import topic_messages, topic_source
 from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
 
 
+# Tables whose rows carry per-row work worth spreading over every core.
+_SPREAD = {"lead_messages", "dp_list_cust", "upload_lines"}
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     apply_settings(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in _SPREAD else df
 
 
 def _leads(spark, d):

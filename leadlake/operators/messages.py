@@ -3,8 +3,8 @@
 Every message is parsed once, in the scan's stage, into a map of its keys;
 the contract error and the record fields are read from that map.  Copies of
 a message (same topic, partition and offset) are identical, so they are
-removed by a hash aggregate on the message identity, which never skews:
-offsets are unique within a partition.
+removed by ``distinct`` over whole rows: a hash aggregate with the message
+identity among its keys, which never skews and needs no sort.
 """
 
 from __future__ import annotations
@@ -51,16 +51,13 @@ def checked(messages: DataFrame, topic: str | None = None) -> DataFrame:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct message with the first contract rule it breaks (null if valid)."""
-    out = checked(messages).select(*MESSAGE_ID, "error")
-    return out.dropDuplicates(list(MESSAGE_ID))
+    return checked(messages).select(*MESSAGE_ID, "error").distinct()
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Distinct invalid messages, value kept as stored, with their error."""
-    out = checked(messages).where(F.col("error").isNotNull()).select(
-        *MESSAGE_ID, "msg_ts", "value", "error"
-    )
-    return out.dropDuplicates(list(MESSAGE_ID))
+    out = checked(messages).where(F.col("error").isNotNull())
+    return out.select(*MESSAGE_ID, "msg_ts", "value", "error").distinct()
 
 
 def decode_valid(messages: DataFrame, topic: str, keep_topic: bool = False) -> DataFrame:
@@ -78,7 +75,7 @@ def decode_valid(messages: DataFrame, topic: str, keep_topic: bool = False) -> D
 
 def decode_records(messages: DataFrame, topic: str) -> DataFrame:
     """One row per distinct valid message of a topic: envelope and record fields."""
-    return decode_valid(messages, topic).dropDuplicates(["msg_partition", "msg_offset"])
+    return decode_valid(messages, topic).distinct()
 
 
 def valid_keys(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlake.operators.messages import checked, decode_records, invalid_messages, valid_keys, validate_messages
+from leadlake.operators.messages import decode_records, invalid_messages, valid_keys, validate_messages
 from leadlake.schemas import MESSAGE_ID, TOPICS
 
 __all__ = [
@@ -40,7 +40,7 @@ def invalid_counts_by_topic(messages: DataFrame) -> DataFrame:
 
 def distinct_valid_keys(messages: DataFrame) -> DataFrame:
     """One row per distinct valid message: ``topic, msg_partition, msg_offset, msg_ts, id``."""
-    return valid_keys(messages).dropDuplicates(list(MESSAGE_ID))
+    return valid_keys(messages).distinct()
 
 
 def key_update_counts(messages: DataFrame) -> DataFrame:
@@ -107,12 +107,3 @@ def approx_top_updated_keys(
     counts = exact.groupBy("topic", "id").agg(F.count(F.lit(1)).alias("n"))
     out = counts.join(F.broadcast(cands), ["topic", "id"]).where(F.col("n") >= F.col("n_topic") * min_share)
     return out.select("topic", "id", F.col("n").cast("double").alias("n_updates_est"))
-
-
-def arrivals_per_minute(messages: DataFrame) -> DataFrame:
-    """Batch form of the arrival monitor: distinct and invalid messages per topic and minute."""
-    c = checked(messages).select(*MESSAGE_ID, "msg_ts", F.col("error").isNotNull().alias("invalid"))
-    d = c.dropDuplicates(list(MESSAGE_ID))
-    return d.groupBy("topic", F.window("msg_ts", "1 minute").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_messages"), F.count_if("invalid").alias("n_invalid")
-    )

@@ -117,8 +117,9 @@ def stale_resend_winners(messages: DataFrame, topic: str) -> DataFrame:
     ``(id)``; no per-id lists are built.
     """
     fields = list(TOPIC_FIELDS[topic])
-    rows = decode_valid(messages, topic).dropDuplicates(["msg_partition", "msg_offset"])
-    win = final_table_with_envelope(messages, topic)
+    rows = decode_valid(messages, topic).distinct()
+    carry = list(ENVELOPE) + fields[1:]
+    win = latest_per_key(rows, "id", ARRIVAL_ORDER, carry)
     w = win.select(
         F.col("id").alias("w_id"),
         F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("w_at"),

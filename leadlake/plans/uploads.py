@@ -72,8 +72,8 @@ def upload_batch_route(uploads: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (guidenum, line_no); stored copies are identical."""
-    return lines.dropDuplicates(["guidenum", "line_no"])
+    """One row per (guidenum, line_no); stored copies are identical, so whole rows are compared."""
+    return lines.distinct()
 
 
 def routed_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:

@@ -114,3 +114,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def spread(df):
+    """Spread a frame over the session's parallelism when its scan yields fewer partitions.
+
+    A table stored as a few large files (or one row group) scans as a few
+    tasks, which would leave the per-row work - JSON parsing above all - on
+    a few cores.  Large tables already scan as many partitions and are
+    returned untouched, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

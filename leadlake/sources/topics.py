@@ -107,4 +107,4 @@ def topic_messages(messages: DataFrame, topics) -> DataFrame:
     chosen = messages.where(F.col("topic").isin(names)).select(
         "topic", "msg_partition", "msg_offset", "msg_ts", "value"
     )
-    return distinct_messages(chosen)
+    return chosen.distinct()

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.functions.json_contract import field_value
 from leadlake.operators.messages import checked
 from leadlake.schemas import ARRIVAL_ORDER, MESSAGE_ID, TOPIC_FIELDS
-from leadlake.session import apply_settings
+from leadlake.session import apply_settings, spread
 from leadlake.streaming.keyed_table import read_keyed_table, read_table_with_envelope, write_delta
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -57,7 +57,7 @@ def batch_writer(topics, table_root: str, mode: str = "quarantine", key: str = "
     topics = list(topics)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = checked(batch.where(F.col("topic").isin(topics))).persist(StorageLevel.MEMORY_AND_DISK)
+        c = checked(spread(batch.where(F.col("topic").isin(topics)))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             invalid = c.where(F.col("error").isNotNull())
             if mode == "fail":
@@ -134,4 +134,4 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     parts = [f"{folder}/{d}" for d in list_dirs(spark, folder) if d.startswith("batch_id=")]
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts).dropDuplicates(list(MESSAGE_ID))
+    return spark.read.schema(schema).parquet(*parts).distinct()
