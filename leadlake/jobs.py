@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from leadlake.operators import messages as M
 from leadlake.operators import staging as ST
 from leadlake.plans import audience as A
+from leadlake.plans import dispatch as D
 from leadlake.plans import messages as L
 from leadlake.plans import records as R
 from leadlake.plans import uploads as U
@@ -436,3 +437,33 @@ def stale_resend_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- dispatch scheduling
+
+
+def jihua_split_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current dispatch plans' quantities split into parts."""
+    return D.jihua_split_dispatch(R.final_table(_log(spark, tables_dir), "jihua"))
+
+
+def _latest_plan_input_date(spark: SparkSession, tables_dir: str):
+    r = _plans(spark, tables_dir).agg(F.max(D.iso_date(F.col("inputdate"))).alias("d")).collect()[0]
+    return r.d
+
+
+def plan_dispatch_capped(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Plan dispatch lists capped by count, on ``as_of`` (default: the latest plan input date)."""
+    as_of = as_of if as_of is not None else _latest_plan_input_date(spark, tables_dir)
+    return D.plan_dispatch_capped(_leads(spark, tables_dir), _plans(spark, tables_dir), as_of)
+
+
+def _latest_arrival_date(spark: SparkSession, tables_dir: str):
+    return _log(spark, tables_dir).agg(F.to_date(F.max("msg_ts")).alias("d")).collect()[0].d
+
+
+def celue_timer_dispatch(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The dispatch strategies that run on ``as_of`` (default: the day of the latest arrival)."""
+    as_of = as_of if as_of is not None else _latest_arrival_date(spark, tables_dir)
+    log = _log(spark, tables_dir)
+    return D.celue_timer_dispatch(R.final_table(log, "celue"), _leads(spark, tables_dir), as_of)

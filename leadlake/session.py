@@ -14,9 +14,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, runtime re-planning and
-# last-key-wins parsing of JSON objects with repeated keys.
+# Settings every job relies on: UTC timestamps, runtime re-planning,
+# last-key-wins parsing of JSON objects with repeated keys, and no constraint
+# propagation: the plan-matching join carries twenty "cell IS NULL OR lead =
+# cell" terms over aliased plan columns, and inferring constraints from them
+# grows combinatorially once the plan side is filtered, exhausting the
+# driver's memory before the query starts.
 SESSION_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
