@@ -18,12 +18,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.json_contract import field_value
 from leadlake.operators.messages import checked
-from leadlake.schemas import ARRIVAL_ORDER, MESSAGE_ID, TOPIC_FIELDS
-from leadlake.session import apply_settings, spread
+from leadlake.schemas import ARRIVAL_ORDER, ENVELOPE_SCHEMA, MESSAGE_ID, TOPIC_FIELDS
+from leadlake.session import apply_settings, list_dirs, spread
 from leadlake.streaming.keyed_table import read_keyed_table, read_table_with_envelope, write_delta
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -123,10 +124,6 @@ def read_topic_envelopes(spark: SparkSession, table_root: str, topic: str) -> Da
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """The rejected messages set aside by the ingestion, one row per message."""
-    from leadlake.schemas import ENVELOPE_SCHEMA
-    from leadlake.session import list_dirs
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [f for f in ENVELOPE_SCHEMA.fields if f.name != "msg_key"] + [T.StructField("error", T.StringType())]
     )

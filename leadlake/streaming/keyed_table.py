@@ -18,11 +18,10 @@ reads start from the snapshot and only the newer deltas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlake.operators.latest import latest_per_key
-from leadlake.schemas import ARRIVAL_ORDER, record_schema
+from leadlake.schemas import ARRIVAL_ORDER
 from leadlake.session import list_dirs
 
 ENVELOPE_TYPES = {
@@ -35,11 +34,7 @@ ENVELOPE_TYPES = {
 def stored_schema(fields) -> T.StructType:
     """Schema of the rows of a delta or snapshot: the arrival envelope, then the record."""
     envelope = [T.StructField(n, t, True) for n, t in ENVELOPE_TYPES.items()]
-    return T.StructType(envelope + list(record_schema_from(fields).fields))
-
-
-def record_schema_from(fields) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    return T.StructType(envelope + [T.StructField(f, T.StringType(), True) for f in fields])
 
 
 def delta_folder(table_path: str, batch_id: int) -> str:
@@ -102,15 +97,3 @@ def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> st
     current = read_table_with_envelope(spark, table_path, fields, key)
     current.write.mode("errorifexists").parquet(path)
     return path
-
-
-def topic_record_fields(topic: str):
-    return [f.name for f in record_schema(topic).fields]
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_topic(df: DataFrame, topic: str) -> DataFrame:
-    return df.select(F.lit(topic).alias("topic"), *df.columns)
