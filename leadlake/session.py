@@ -63,23 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     without the setting is refused, because a machine-local folder would not
     survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (context.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
     root = tempfile.mkdtemp(prefix="leadlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    context.setCheckpointDir(root)
     return root
 
 

@@ -22,9 +22,7 @@ def data_dir(name: str) -> str:
 def spark(tmp_path_factory):
     s = local_session(cores=4, shuffle_partitions=8, app="leadlake-tests")
     if not s.sparkContext.getCheckpointDir():
-        root = str(tmp_path_factory.mktemp("checkpoints"))
-        s.sparkContext.setCheckpointDir(root)
-        s.conf.set("spark.checkpoint.dir", root)
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
 
 
