@@ -7,7 +7,8 @@
    Nodes that share such an n-gram are candidates. Instead of all pairs of such a list, the
    first round compares its nodes with its most typical one, which links most of them.
 4. The second round compares the nodes that are still apart from their list's main component
-   with all nodes of the list outside their own component. Pairs within one component need no comparison.
+   with all nodes of the list outside their own component. Pairs within one component need no comparison,
+   nor do pairs whose overlaps with the typical node show that they are too different.
 5. To compare a pair, n-grams are cut into fragments by range of their hashes. Partial overlaps are counted
    by fragment and summed per pair, so no task needs the whole of a long document.
 """
@@ -74,7 +75,8 @@ def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     blocks = docs.select("doc_id", "text", block_of(n_blocks, "doc_id", F.xxhash64("text")).alias("block"))
 
     def send(rows: pa.Table) -> pa.Table:
-        return pack(rows["block"][0].as_py(), _all_ngrams(rows["text"], n)[1], n_blocks)
+        # Five bytes per n-gram: a total that is too high only makes an n-gram look less rare.
+        return pack(rows["block"][0].as_py(), _all_ngrams(rows["text"], n)[1], n_blocks, width=5)
 
     def describe(rows: pa.Table, totals: pa.Table) -> pa.Table:
         document, grams = _all_ngrams(rows["text"], n)
@@ -108,8 +110,8 @@ def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(describe, schema)
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets' overlap is at least ``percent`` of their union."""
+def overlaps(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The number of n-grams that the sets of each pair (a, b) of nodes share, if any, as ``overlap``."""
     width = (1 << 64) // FRAGMENTS
     cuts = [-(1 << 63) + i * width for i in range(FRAGMENTS + 1)]
     parts = F.array(
@@ -125,14 +127,19 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
         .join(fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b")), ["b", "fragment"])
         .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     )
-    overlap = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
-    return overlap.filter(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
+    return partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
 
 
-def _may_link(percent: int):
-    """Whether two sets' sizes, and their numbers of shared n-grams, allow the similarity."""
-    least = percent * (F.col("size_a") + F.col("size_b"))
-    return (least <= (100 + percent) * F.least("shared_a", "shared_b")) & (F.col("a") != F.col("b"))
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap is at least ``percent`` of their union."""
+    union = F.col("size_a") + F.col("size_b") - F.col("overlap")
+    return compared.filter(100 * F.col("overlap") >= percent * union).select("a", "b")
+
+
+def _may_link(percent: int, most=None):
+    """Whether two sets' sizes, and the most n-grams that they can share, allow the similarity."""
+    most = F.least("shared_a", "shared_b") if most is None else most
+    return (percent * (F.col("size_a") + F.col("size_b")) <= (100 + percent) * most) & (F.col("a") != F.col("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -171,24 +178,33 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     typical = side(typical.filter("n > 1").select("gram", "typical.*"), "a")
     columns = ["a", "b", "size_a", "size_b"]
     pairs = typical.join(side(first, "b"), "gram").filter(_may_link(percent)).select(*columns).distinct()
-    links = saved(similar_pairs(pairs, nodes, percent).select("a", "b"), "links")
+    compared = saved(overlaps(pairs, nodes), "compared")
+    links = _links(compared, percent)
 
     labels = connected_components(links)
-    labelled = first.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    labelled = saved(labelled.drop("component"), "lists")
+    known = compared.select("a", F.col("b").alias("node"), F.col("overlap").alias("near"))
+    labelled = (
+        first.join(typical.select("gram", "a"), "gram")
+        .join(known, ["a", "node"], "left")
+        .join(labels, "node", "left")
+        .withColumn("label", F.coalesce("component", "node"))
+    )
+    labelled = saved(labelled.drop("component", "a"), "lists")
     sizes = labelled.groupBy("gram", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("gram").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("n"))
     apart = labelled.join(main.filter("n > 1"), "gram").filter("label != main")
-    rest = side(apart, "a", "label").join(side(labelled, "b", "label"), "gram")
-    # Of two nodes that both lie apart, either may come first; one order is enough.
-    rest = rest.filter(_may_link(percent) & (F.col("label_a") != F.col("label_b")))
+    rest = side(apart, "a", "label", "near").join(side(labelled, "b", "label", "near"), "gram")
+    # What both share lies inside the typical node's set or outside of it, and both parts are bounded.
+    outside = F.least(F.col("shared_a") - F.col("near_a"), F.col("shared_b") - F.col("near_b"))
+    most = F.least("shared_a", "shared_b", F.least("near_a", "near_b") + outside)
+    rest = rest.filter(_may_link(percent, most) & (F.col("label_a") != F.col("label_b")))
     rest = rest.select(
         F.least("a", "b").alias("a"),
         F.greatest("a", "b").alias("b"),
         F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
         F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"),
     ).distinct()
-    links = links.union(similar_pairs(rest, nodes, percent).select("a", "b"))
+    links = links.union(_links(overlaps(rest, nodes), percent))
 
     labels = connected_components(links)
     smallest = classes.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))

@@ -70,23 +70,14 @@ def _shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     )
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """doc_id and an array of features for each document's whole text; null counts as empty."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = string_bytes(batch.column("text"))
-            for first, last in slices(offsets):
-                places = offsets[first : last + 1]
-                rows = _shares(data[places[0] : places[-1]], places - places[0])
-                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:last], pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))],
-                    ["doc_id", "features"],
-                )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, features array<double>")
+def text_features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row of features for each whole text; null counts as empty."""
+    data, offsets = string_bytes(texts)
+    rows = [np.zeros((0, 7 + len(SYMBOL_GROUPS)))]
+    for first, last in slices(offsets):
+        places = offsets[first : last + 1]
+        rows.append(_shares(data[places[0] : places[-1]], places - places[0]))
+    return np.concatenate(rows)
 
 
 def fit_positive_unlabelled(
@@ -113,14 +104,21 @@ def fit_positive_unlabelled(
     return QualityModel(mean, scale, weights, prior)
 
 
-def _sample(features: DataFrame, rows: int) -> np.ndarray:
-    """The features of the ``rows`` documents with the smallest hashes of their ids."""
-    sample = features.orderBy(F.xxhash64("doc_id"), "features").select("features").limit(rows).toArrow()
-    values = sample["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(sample.num_rows, -1) if sample.num_rows else np.zeros((0, 0))
+def _sample(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
+    """The features of the documents that the ``rows`` ids with the smallest hashes name."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = text_features(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in features], pa.binary())], ["features"])
+
+    ids = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+    values = b"".join(sample.mapInArrow(measure, "features binary").toArrow()["features"].to_pylist())
+    return np.frombuffer(values).reshape(-1, 7 + len(SYMBOL_GROUPS))
 
 
-def learn_quality(features: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit a model on at most ``sample_rows`` trusted positives and as many unlabelled documents.
 
     ``labels`` has doc_id and quality; rows with a null in either are ignored. Positives are the
@@ -129,25 +127,39 @@ def learn_quality(features: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """
     labels = labels.select("doc_id", "quality").dropna()
     prior = labels.agg(F.avg(F.col("quality").cast("double")).alias("prior")).first()["prior"]
-    trusted = labels.filter("quality = 1").select("doc_id").distinct()
-    positive = _sample(features.join(trusted, "doc_id", "left_semi"), sample_rows)
-    unlabelled = _sample(features, sample_rows)
+    positive = _sample(docs, labels.filter("quality = 1"), sample_rows)
+    unlabelled = _sample(docs, docs, sample_rows)
     if not len(positive) or not len(unlabelled):
         return None
     return fit_positive_unlabelled(positive, unlabelled, min(prior, 0.99))
 
 
-def quality_scores(features: DataFrame, model: QualityModel | None) -> DataFrame:
-    """doc_id and score, the model's probability that a text is good; 0.5 for all without a model."""
+def _scores(texts: pa.Array, model: QualityModel | None) -> np.ndarray:
+    """The model's probability that each text is good; 0.5 for all without a model."""
     if model is None:
-        return features.select("doc_id", F.lit(0.5).alias("score"))
+        return np.full(len(texts), 0.5)
+    z = (text_features(texts) - model.mean) / model.scale @ model.weights[:-1] + model.weights[-1]
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """doc_id and score of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            z = (values - model.mean) / model.scale @ model.weights[:-1] + model.weights[-1]
-            scores = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            scores = pa.array(_scores(batch.column("text"), model))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel | None, least: float = 0.3) -> DataFrame:
+    """The documents with a score of at least ``least``, with all their columns."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), model) >= least))
 
-    kind = features.schema["doc_id"].dataType.simpleString()
-    return features.mapInArrow(score, f"doc_id {kind}, score double")
+    return docs.mapInArrow(keep, docs.schema)

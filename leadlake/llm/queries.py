@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import mixing, near_duplicates, quality, repeated_text, secrets, token_counts, token_files
+from leadlake.llm import (
+    decontamination,
+    lattice,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeated_text,
+    secrets,
+    token_counts,
+    token_files,
+)
 from leadlake.llm.encoding import tokenizer_json
 from leadlake.llm.tables import fold, saved
 from leadlake.session import new_work_dir
@@ -23,9 +34,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality; documents in fold 0 of 5 stay out of the training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold("doc_id", 5) == 0
-    features = saved(quality.text_features(docs), "features")
-    model = quality.learn_quality(features.filter(~held_out), labels.filter(~held_out))
-    scores = quality.quality_scores(features, model)
+    model = quality.learn_quality(docs.filter(~held_out), labels.filter(~held_out))
+    scores = quality.quality_scores(docs, model)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
@@ -72,6 +82,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also with other numbers, names or units."""
+    docs, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return decontamination.benchmark_matches(docs, benchmark).drop("doc_key")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose sets of 5-word shingles are at least 80% similar."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
@@ -88,3 +104,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's text with a subword model; documents in fold 0 of 10 stay out of the training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 10) == 0
+    scores = lattice.text_log_probabilities(docs, ~held_out, lattice.piece_vocabulary())
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield first, last, data, places, starts, window_hashes(data, starts, length)
 
     def send_names(rows: pa.Table) -> pa.Table:
-        return pack(rows["block"][0].as_py(), names(rows), n_blocks)
+        return pack(rows["block"][0].as_py(), names(rows), n_blocks, width=5)
 
     def send_strings(rows: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(rows):
@@ -126,9 +127,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def cut(rows: pa.Table, totals: pa.Table) -> pa.Table:
         rows = rows.sort_by(order)
-        found = list(open_strings(rows, totals.filter(pa.compute.equal(totals["step"], 1))))
+        found = list(open_strings(rows, totals.filter(pc.equal(totals["step"], 1))))
         strings = np.concatenate([*(part[-1] for part in found), np.zeros(0, np.uint64)])
-        keys, counts = unpack(strings, totals.filter(pa.compute.equal(totals["step"], 2)))
+        keys, counts = unpack(strings, totals.filter(pc.equal(totals["step"], 2)))
         sizes, removed, kept = [], [], []
         for _, _, data, places, starts, hashes in found:
             starts = starts[counts[np.searchsorted(keys, hashes)] > 1]

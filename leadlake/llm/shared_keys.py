@@ -7,8 +7,6 @@ occurs in a third of all rows thus costs one entry per block, not one per occurr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,30 +15,45 @@ PACKED_SCHEMA = "block int, range int, keys binary, counts binary"
 TOTALS_SCHEMA = "block int, range int, totals binary"
 
 
-def pack(block: int, keys: np.ndarray, n_ranges: int) -> pa.Table:
-    """A block's rows to send: its distinct keys in ascending order and how often each occurs in it."""
+def _shift(n_ranges: int, width: int) -> np.uint64:
+    """How many low bits a key loses so that what sets it apart within its range fits ``width`` bytes."""
+    return np.uint64(max(0, 65 - n_ranges.bit_length() - 8 * width))
+
+
+def pack(block: int, keys: np.ndarray, n_ranges: int, width: int = 8) -> pa.Table:
+    """A block's rows to send: its distinct keys in ascending order and how often each occurs in it.
+
+    With a ``width`` below 8 bytes, keys that differ only in their last bits are counted together. That
+    suits callers for which a total may be too high now and then.
+    """
     keys, counts = np.unique(keys, return_counts=True)
     counts = counts.astype(np.uint32)
     first = np.array([(i << 64) // n_ranges for i in range(1, n_ranges)], np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(keys, first), [len(keys)]])
     full = np.flatnonzero(np.diff(cuts))
+    within = keys - np.concatenate([np.zeros(1, np.uint64), first]).repeat(np.diff(cuts))
+    short = np.ascontiguousarray((within >> _shift(n_ranges, width)).view(np.uint8).reshape(-1, 8)[:, :width])
     return pa.table(
         {
             "block": pa.array(np.full(len(full), block, np.int32)),
             "range": pa.array(full.astype(np.int32)),
-            "keys": pa.array([keys[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
+            "keys": pa.array([short[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
             "counts": pa.array([counts[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
         }
     )
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"]]
-    ends = np.cumsum([len(x) for x in keys])
-    order = np.argsort(all_keys := np.concatenate(keys), kind="stable")
-    in_order = all_keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], in_order[1:] != in_order[:-1]]))
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"]])
+    counts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"]]
+    ends = np.cumsum([len(x) for x in counts])
+    counts = np.concatenate(counts)
+    short = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in rows["keys"]]).reshape(len(counts), -1)
+    keys = np.zeros((len(counts), 8), np.uint8)
+    keys[:, : short.shape[1]] = short
+    keys = keys.view(np.uint64).ravel()
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sums = np.minimum(np.add.reduceat(counts[order].astype(np.uint64), starts), 2**32 - 1).astype(np.uint32)
     totals = np.empty(len(order), np.uint32)
     totals[order] = np.repeat(sums, np.diff(np.append(starts, len(order))))
@@ -59,8 +72,3 @@ def unpack(keys: np.ndarray, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     flat = [np.frombuffer(x.as_buffer(), np.uint32) for x in answers]
     return np.unique(keys), np.concatenate([*flat, np.zeros(0, np.uint32)])
 
-
-def in_slices(table: pa.Table, rows: int = 2000) -> Iterator[pa.Table]:
-    """A table in parts of a few rows."""
-    for first in range(0, len(table), rows):
-        yield table.slice(first, rows)
