@@ -7,6 +7,9 @@ seen in training is also a unit of its own, with the share of text that seen wor
 (one minus the share of words seen once, after Good and Turing). Pieces never span words,
 so a text's probability is the product over its words and one end.
 
+Training documents may be told apart by a group such as their language. Each group then has weights
+of its own, and a text's probability is the sum over all groups, so a text's own group is not asked for.
+
 Words are counted over the whole corpus and each distinct word is scored once. Blocks of documents
 then get the counts and scores of the words that they hold.
 """
@@ -94,11 +97,16 @@ def _arcs(characters: np.ndarray, model: PieceModel) -> tuple[list[np.ndarray],
         found = np.minimum(np.searchsorted(model.hashes, hashes[maybe]), len(model.hashes) - 1)
         pieces[maybe] = np.where(model.hashes[found] == hashes[maybe], found, -1)
         arcs.append(pieces)
-    spelled = np.full((n, width), -np.inf)
+    return arcs, _spelled(characters, arcs, model)
+
+
+def _spelled(characters: np.ndarray, arcs: list[np.ndarray], model: PieceModel) -> np.ndarray:
+    """The scores of characters that are no piece and are spelled by their bytes."""
+    spelled = np.full(characters.shape, -np.inf)
     for row, column in zip(*np.nonzero(arcs[0] < 0), strict=True):
         letters = chr(characters[row, column]).encode("utf-8", "surrogatepass")
         spelled[row, column] = model.bytes[list(letters)].sum()
-    return arcs, spelled
+    return spelled
 
 
 def _forward(scores: list[np.ndarray], width: int) -> np.ndarray:
@@ -118,12 +126,17 @@ def _arc_scores(arcs: list[np.ndarray], spelled: np.ndarray, model: PieceModel)
     return scores
 
 
-def word_log_probabilities(words: list[str], model: PieceModel) -> np.ndarray:
-    """The natural logarithm of each word's probability over all its segmentations."""
-    out = np.zeros(len(words))
+def word_log_probabilities(words: list[str], models: list[PieceModel]) -> np.ndarray:
+    """The natural logarithm of each word's probability over all its segmentations, a column for each model.
+
+    The models differ in their weights only.
+    """
+    out = np.zeros((len(words), len(models)))
     for places, characters in _equal_lengths(words):
-        scores = _arc_scores(*_arcs(characters, model), model)
-        out[places] = _forward(scores, characters.shape[1])[:, -1]
+        arcs, _ = _arcs(characters, models[0])
+        for i, model in enumerate(models):
+            scores = _arc_scores(arcs, _spelled(characters, arcs, model), model)
+            out[places, i] = _forward(scores, characters.shape[1])[:, -1]
     return out
 
 
@@ -158,109 +171,138 @@ def _block_words(rows: pa.Table) -> Iterator[tuple[int, pa.DictionaryArray, np.n
         yield first, word_column(words).dictionary_encode(), words.document, last - first
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """The distinct lower-cased words of every block, and how often each occurs in documents to learn from."""
+def count_words(blocks: DataFrame, n_groups: int) -> DataFrame:
+    """The distinct lower-cased words of every block, and how often each occurs in each group's training documents."""
+    names = [f"n_{i}" for i in range(n_groups)]
 
     def count(rows: pa.Table) -> pa.Table:
-        learn = rows["learn"].to_numpy()
-        parts = [pa.table({"word": pa.array([], pa.large_string()), "n": pa.array([], pa.float64())})]
+        learn, group = rows["learn"].to_numpy(), rows["group"].to_numpy()
+        empty = {"word": pa.array([], pa.large_string())} | {name: pa.array([], pa.float64()) for name in names}
+        parts = [pa.table(empty)]
         for first, words, document, _ in _block_words(rows):
-            n = np.bincount(words.indices.to_numpy(), learn[first + document], len(words.dictionary))
-            parts.append(pa.table({"word": words.dictionary, "n": pa.array(n, pa.float64())}))
-        total = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
+            cells = words.indices.to_numpy().astype(np.int64) * n_groups + group[first + document]
+            n = np.bincount(cells, learn[first + document], len(words.dictionary) * n_groups).reshape(-1, n_groups)
+            columns = [pa.array(np.ascontiguousarray(column), pa.float64()) for column in n.T]
+            parts.append(pa.table([words.dictionary, *columns], ["word", *names]))
+        total = pa.concat_tables(parts).group_by("word").aggregate([(name, "sum") for name in names])
         block = pa.array(np.full(len(total), rows["block"][0].as_py(), np.int32))
-        return pa.table(
-            {"block": block, "word": total["word"].cast(pa.string()), "n": total["n_sum"].cast(pa.int64())}
-        )
+        sums = [total[f"{name}_sum"].cast(pa.int64()) for name in names]
+        return pa.table([block, total["word"].cast(pa.string()), *sums], ["block", "word", *names])
 
-    return blocks.groupBy("block").applyInArrow(count, "block int, word string, n long")
+    columns = ", ".join(f"{name} long" for name in names)
+    return blocks.groupBy("block").applyInArrow(count, f"block int, word string, {columns}")
 
 
-def learn_pieces(vocabulary: DataFrame, model: PieceModel, rounds: int = 4, smoothing: float = 0.01) -> PieceModel:
-    """Weigh the pieces by how often they are expected in the distinct words with a count ``n`` above 0.
+def learn_pieces(
+    vocabulary: DataFrame, model: PieceModel, n_groups: int, rounds: int = 4, smoothing: float = 0.01
+) -> list[PieceModel]:
+    """Weigh the pieces by how often they are expected in each group's distinct words.
 
-    Every round expects with the weights of the one before. Only one total per piece reaches the
-    driver, so the size of the vocabulary file bounds it.
+    ``vocabulary`` has a count for each group, n_0 and so on. Every round expects with the weights of the one
+    before. Only one total per group and piece reaches the driver, so the size of the vocabulary file bounds it.
     """
 
-    def expect(model: PieceModel):
+    def expect(models: list[PieceModel]):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(model.scores) + 256)
+            totals = np.zeros((n_groups, len(model.scores) + 256))
             for batch in batches:
-                totals += expected_pieces(batch.column("word").to_pylist(), model)
+                for i in range(n_groups):
+                    words = batch.column("word").filter(pc.greater(batch.column(f"n_{i}"), 0)).to_pylist()
+                    totals[i] += expected_pieces(words, models[i])
             some = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(totals[some])], ["piece", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals.ravel()[some])], ["piece", "n"])
 
         return count
 
-    words = vocabulary.filter("n > 0").select("word")
+    models = [model] * n_groups
     for _ in range(rounds):
-        counts = words.mapInArrow(expect(model), "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-        counts = counts.toArrow()
-        weights = np.full(len(model.scores) + 256, smoothing)
-        weights[counts["piece"].to_numpy()] += counts["n"].to_numpy()
-        logs = np.log(weights / weights.sum())
-        model = model._replace(scores=logs[:-256], bytes=logs[-256:])
-    return model
-
-
-def text_log_probabilities(docs: DataFrame, learn: Column, pieces: bytes) -> DataFrame:
+        counts = vocabulary.mapInArrow(expect(models), "piece long, n double")
+        counts = counts.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        weights = np.full((n_groups, len(model.scores) + 256), smoothing)
+        weights.ravel()[counts["piece"].to_numpy()] += counts["n"].to_numpy()
+        logs = np.log(weights / weights.sum(axis=1, keepdims=True))
+        models = [model._replace(scores=row[:-256], bytes=row[-256:]) for row in logs]
+    return models
+
+
+def text_log_probabilities(
+    docs: DataFrame, learn: Column, pieces: bytes, group: Column | None = None, most_groups: int = 8
+) -> DataFrame:
     """Score the whole text of every document with a model of the documents for which ``learn`` holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (those seen in training), train_tokens,
     base_score (log10 probability under a word model with 0.1 added to every count) and score (log10
     probability under the subword model). Null and empty texts have the end alone. Words are lower-cased
     in A-Z. Rows that share a document id are scored one by one.
+
+    ``group`` tells training documents apart. The ``most_groups`` most frequent groups have a model each, and all
+    other documents, those with a null group included, have one together.
     """
-    learn = F.coalesce(learn, F.lit(False)).cast("double").alias("learn")
-    block = block_of(count_blocks(docs), "doc_id", F.xxhash64("text")).alias("block")
-    blocks = docs.select("doc_id", "text", learn, block)
-    words = saved(count_words(blocks), "block-words")
-    vocabulary = saved(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    learn = F.coalesce(learn, F.lit(False))
+    group = F.lit("") if group is None else F.coalesce(group.cast("string"), F.lit(""))
+    sizes = docs.filter(learn).groupBy(group.alias("name")).agg(F.count("*").alias("n"))
+    named = sizes.filter("name != ''").orderBy(F.desc("n"), "name").limit(most_groups).collect()
+    ends = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+    shares = np.array([ends - sum(row["n"] for row in named), *(row["n"] for row in named)], float)
+    number = F.lit(0)
+    for i, row in enumerate(named, 1):
+        number = F.when(group == row["name"], i).otherwise(number)
+    n_groups = len(shares)
+    block = block_of(count_blocks(docs, block_bytes=8 << 20), "doc_id", F.xxhash64("text")).alias("block")
+    blocks = docs.select("doc_id", "text", learn.cast("double").alias("learn"), number.alias("group"), block)
+
+    names = [f"n_{i}" for i in range(n_groups)]
+    words = saved(count_words(blocks, n_groups), "block-words")
+    vocabulary = saved(words.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)), "vocabulary")
+    every = sum((F.col(name) for name in names), F.lit(0))
     seen = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("words"),
-        F.count_if(F.col("n") > 0).alias("distinct"),
-        F.count_if(F.col("n") == 1).alias("once"),
+        F.count_if(every > 0).alias("distinct"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names),
+        *(F.count_if(F.col(name) == 1).alias(f"once_{name}") for name in names),
     ).first()
-    ends = int(blocks.agg(F.coalesce(F.sum("learn"), F.lit(0.0)).alias("n")).first()["n"])
-    tokens = seen["words"] + ends
+    n_words = np.array([seen[name] for name in names], float)
+    tokens = int(n_words.sum()) + ends
     distinct = seen["distinct"] + (ends > 0)
-    model = learn_pieces(vocabulary, read_pieces(pieces))
+    models = learn_pieces(vocabulary, read_pieces(pieces), n_groups)
     # One is added on both sides, so that neither kind of word gets all or nothing.
-    new_share = (seen["once"] + 1) / (seen["words"] + 2)
-    word_share = (seen["words"] + 1) / (tokens + 2)
+    new_share = (np.array([seen[f"once_{name}"] for name in names]) + 1) / (n_words + 2)
+    word_share = (n_words.sum() + 1) / (tokens + 2)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = word_log_probabilities(batch.column("word").to_pylist(), model)
-            n = batch.column("n").to_numpy()
+            spelled = word_log_probabilities(batch.column("word").to_pylist(), models)
+            n = np.column_stack([batch.column(name).to_numpy() for name in names])
             with np.errstate(divide="ignore"):
-                whole = np.log(n / max(seen["words"], 1)) + math.log1p(-new_share)
-            logs = np.logaddexp(whole, spelled + math.log(new_share)) + math.log(word_share)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(logs)], ["word", "n", "log"])
+                whole = np.log(n / np.maximum(n_words, 1)) + np.log1p(-new_share)
+            logs = np.logaddexp(whole, spelled + np.log(new_share)) + math.log(word_share)
+            ends = pa.array(np.arange(len(n) + 1, dtype=np.int32) * n_groups)
+            logs = pa.ListArray.from_arrays(ends, pa.array(logs.astype(np.float32).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.sum(axis=1)), logs], ["word", "n", "logs"])
 
-    scored = vocabulary.select("word", "n").mapInArrow(score, "word string, n long, log double")
+    scored = vocabulary.mapInArrow(score, "word string, n long, logs array<float>")
     answers = words.select("block", "word").join(scored, "word")
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         known = answers["word"].combine_chunks().cast(pa.large_string())
-        counts, logs = answers["n"].to_numpy(), answers["log"].to_numpy()
+        counts = answers["n"].to_numpy()
+        logs = answers["logs"].combine_chunks().flatten().to_numpy().reshape(-1, n_groups).astype(float)
         base = np.log10((np.append(counts, ends) + 0.1) / (tokens + 0.1 * (distinct + 1)))
         sums = []
         for _, words, document, n in _block_words(rows):
             which = pc.index_in(words.dictionary, value_set=known).to_numpy()[words.indices.to_numpy()]
-            columns = (np.ones(len(which)), counts[which] > 0, base[which], logs[which])
+            columns = (np.ones(len(which)), counts[which] > 0, base[which], *logs[which].T)
             sums.append(np.column_stack([np.bincount(document, x, n) for x in columns]))
-        sums = np.concatenate([*sums, np.zeros((0, 4))])
-        end = math.log1p(-word_share)
+        sums = np.concatenate([*sums, np.zeros((0, 3 + n_groups))])
+        with np.errstate(divide="ignore"):
+            each = sums[:, 3:] + np.log(shares / shares.sum() if ends else np.full(n_groups, 1 / n_groups))
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
                 "n_tokens": pa.array(sums[:, 0].astype(np.int64) + 1),
-                "n_known": pa.array(sums[:, 1].astype(np.int64) + (ends > 0)),
+                "n_known": pa.array(sums[:, 1].astype(np.int64) + int(ends > 0)),
                 "train_tokens": pa.array(np.full(len(sums), tokens, np.int64)),
                 "base_score": pa.array(sums[:, 2] + base[-1]),
-                "score": pa.array((sums[:, 3] + end) / math.log(10)),
+                "score": pa.array((np.logaddexp.reduce(each, axis=1) + math.log1p(-word_share)) / math.log(10)),
             }
         )
 

@@ -110,7 +110,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's text with a subword model; documents in fold 0 of 10 stay out of the training."""
     docs = _table(spark, tables_dir, "documents")
     held_out = fold("doc_id", 10) == 0
-    scores = lattice.text_log_probabilities(docs, ~held_out, lattice.piece_vocabulary())
+    scores = lattice.text_log_probabilities(docs, ~held_out, lattice.piece_vocabulary(), F.col("lang"))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
