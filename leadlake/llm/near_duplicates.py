@@ -192,12 +192,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     labelled = saved(labelled.drop("component", "a"), "lists")
     sizes = labelled.groupBy("gram", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("gram").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("n"))
-    apart = labelled.join(main.filter("n > 1"), "gram").filter("label != main")
-    rest = side(apart, "a", "label", "near").join(side(labelled, "b", "label", "near"), "gram")
+    # A pair that meets in several lists is compared in the first one only. Very long documents, whose
+    # first n-grams are many, go without this and may be compared more than once.
+    firsts = F.when(F.col("n_first") <= 256, F.slice("shared", F.lit(1), F.col("n_first"))).alias("firsts")
+    mixed = labelled.join(main.filter("n > 1"), "gram").join(nodes.select("node", firsts), "node")
+    apart = side(mixed.filter("label != main"), "a", "label", "near", "firsts")
+    rest = apart.join(side(mixed, "b", "label", "near", "firsts"), "gram")
     # What both share lies inside the typical node's set or outside of it, and both parts are bounded.
     outside = F.least(F.col("shared_a") - F.col("near_a"), F.col("shared_b") - F.col("near_b"))
     most = F.least("shared_a", "shared_b", F.least("near_a", "near_b") + outside)
     rest = rest.filter(_may_link(percent, most) & (F.col("label_a") != F.col("label_b")))
+    rest = rest.filter(F.coalesce(F.get(F.array_intersect("firsts_a", "firsts_b"), F.lit(0)) == F.col("gram"), F.lit(True)))
     rest = rest.select(
         F.least("a", "b").alias("a"),
         F.greatest("a", "b").alias("b"),
