@@ -11,6 +11,7 @@ they pick one from the data, as described in each job.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
 
 
-# Tables whose rows carry per-row work worth spreading over every core.
-_SPREAD = {"lead_messages", "dp_list_cust", "upload_lines"}
+# Tables whose rows are parsed, which is worth spreading over every core.
+_SPREAD = {"lead_messages"}
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -283,7 +284,9 @@ def approx_top_updated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _drain(spark: SparkSession, tables_dir: str, topics, name: str, mode: str = "quarantine"):
     work = new_work_dir(spark, name)
-    stream = topic_source(spark, topics, path=table_path(tables_dir, "lead_messages"))
+    # A backlog of many files is taken in several batches, each of bounded size.
+    options = {"maxFilesPerTrigger": "200"}
+    stream = topic_source(spark, topics, path=table_path(tables_dir, "lead_messages"), options=options)
     query = I.start_ingest(
         stream, topics, f"{work}/tables", f"{work}/checkpoint", trigger=I.BACKFILL_TRIGGER, mode=mode
     )
@@ -340,7 +343,9 @@ def ingest_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
         error = None
         try:
             query.awaitTermination()
-        except Exception as e:  # the stream ends with the batch's error
+        except StreamingQueryException as e:  # the stream ends with the batch's error
+            if "InvalidMessageError" not in str(e):
+                raise
             error = _first_line(str(e))
         n = I.read_topic_table(spark, f"{work}/tables", t).count()
         rows.append((t, error is not None, error, n))

@@ -270,51 +270,38 @@ def approx_distinct_phones_by_city(leads: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-# Sampled rows the estimate aims for, and the confidence multiplier of its
+# Share of the pool that the estimate looks at, and the confidence multiplier of its
 # error bound; plans whose bound is not met are counted exactly.
-APPROX_SAMPLE_ROWS = 2_000_000
-APPROX_Z = 3.0
+APPROX_FRACTION = 0.1
+APPROX_Z = 4.0
 
 
 def approx_plan_audience_counts(
     leads: DataFrame,
     plans: DataFrame,
-    sample_rows: int = APPROX_SAMPLE_ROWS,
+    fraction: float = APPROX_FRACTION,
     rel_error: float = 0.05,
     abs_error: float = 20.0,
     seed: int = 17,
 ) -> DataFrame:
     """Estimated reachable leads per plan, from a Bernoulli sample of the pool.
 
-    The sampling fraction keeps about ``sample_rows`` leads.  A plan's
-    estimate is its sample count divided by the fraction; where the
-    binomial error bound (``APPROX_Z`` standard deviations) could exceed
-    ``max(rel_error * estimate, abs_error)``, the plan is counted exactly
-    instead, in one more pass restricted to those plans.  A pool smaller
-    than ``sample_rows`` is counted exactly outright.
+    A plan's estimate is its number of sampled leads divided by ``fraction``.  It
+    stands if the largest count that such a sample makes plausible lies within
+    ``max(rel_error * estimate, abs_error)`` of it.  That bound also holds for plans
+    with few sampled leads or none.  All other plans are counted exactly, in one
+    more pass restricted to them.
     """
-    pool_rows = leads.count()
-    fraction = 1.0 if pool_rows <= sample_rows else sample_rows / pool_rows
-    if fraction >= 1.0:
-        exact = plan_audience_counts(leads, plans)
-        return exact.select("downplancode", F.col("n_leads").cast("double").alias("n_leads_est"))
     sampled = leads.sample(withReplacement=False, fraction=fraction, seed=seed)
-    # One row per plan comes back to the driver; the plan table is the
-    # bounded side (see MAX_BROADCAST_PLANS).
-    spark = leads.sparkSession
-    estimates, unsure = [], []
-    for r in plan_audience_counts(sampled, plans).collect():
-        n = r.n_leads
-        est = n / fraction
-        sd = (n * (1.0 - fraction)) ** 0.5 / fraction
-        if APPROX_Z * sd <= max(rel_error * est, abs_error):
-            estimates.append((r.downplancode, float(est)))
-        else:
-            unsure.append(r.downplancode)
-    good = spark.createDataFrame(estimates, "downplancode string, n_leads_est double")
-    if not unsure:
-        return good
-    exact = plan_audience_counts(leads, plans.where(F.col("downplancode").isin(unsure))).select(
-        "downplancode", F.col("n_leads").cast("double").alias("n_leads_est")
+    n = F.col("n_leads").cast("double")
+    estimate = n / fraction
+    # The highest mean under which a Poisson count lies no more than z deviations below it.
+    above = (APPROX_Z**2 / 2 + APPROX_Z * F.sqrt(n + APPROX_Z**2 / 4)) / fraction
+    counted = plan_audience_counts(sampled, plans).select(
+        "downplancode",
+        estimate.alias("n_leads_est"),
+        (above <= F.greatest(rel_error * estimate, F.lit(abs_error))).alias("sure"),
     )
-    return good.unionByName(exact)
+    unsure = plans.join(counted.where(~F.col("sure")).select("downplancode"), "downplancode", "left_semi")
+    exact = plan_audience_counts(leads, unsure).select("downplancode", n.alias("n_leads_est"))
+    return counted.where("sure").select("downplancode", "n_leads_est").unionByName(exact)

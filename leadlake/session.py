@@ -8,7 +8,6 @@ local-mode session may fall back to a scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,37 +80,37 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the path."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system; a path without a scheme lies where Spark itself would write it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
-    if is_local_path(path):
-        p = local_fs_path(path)
-        if not os.path.isdir(p):
-            return []
-        return sorted(n for n in os.listdir(p) if os.path.isdir(os.path.join(p, n)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    folder, fs = _file_system(spark, path)
+    if not fs.exists(folder):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    folder, fs = _file_system(spark, path)
+    fs.mkdirs(folder)
+
+
+def committed_dirs(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the sub-folders whose write was finished, the last finished one at the end."""
+    pattern, fs = _file_system(spark, f"{path}/*/{marker}")
+    depth = marker.count("/") + 1
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath()
+        for _ in range(depth):
+            folder = folder.getParent()
+        found.append((status.getModificationTime(), folder.getName()))
+    return [name for _, name in sorted(found)]
 
 
 def spread(df):

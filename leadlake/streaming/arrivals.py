@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.operators.messages import checked
 from leadlake.schemas import MESSAGE_ID
-from leadlake.session import apply_settings, list_dirs
+from leadlake.session import apply_settings, committed_dirs
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -57,8 +57,8 @@ def start_arrivals(
 
 
 def read_arrivals(spark: SparkSession, result_root: str) -> DataFrame:
-    """The latest complete result written by the monitor."""
-    versions = [d for d in list_dirs(spark, result_root) if d.startswith("version=")]
+    """The result that the monitor finished writing last."""
+    versions = committed_dirs(spark, result_root.rstrip("/"))
     if not versions:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{result_root.rstrip('/')}/{max(versions)}")
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{result_root.rstrip('/')}/{versions[-1]}")

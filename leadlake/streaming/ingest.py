@@ -15,6 +15,8 @@ resumes without loss, and the keyed tables make a replayed slice harmless.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.functions.json_contract import field_value
 from leadlake.operators.messages import checked
 from leadlake.schemas import ARRIVAL_ORDER, ENVELOPE_SCHEMA, MESSAGE_ID, TOPIC_FIELDS
-from leadlake.session import apply_settings, list_dirs, spread
-from leadlake.streaming.keyed_table import read_keyed_table, read_table_with_envelope, write_delta
+from leadlake.session import apply_settings, committed_dirs, list_dirs, make_dir, spread
+from leadlake.streaming.keyed_table import (
+    batch_folder,
+    compact,
+    read_keyed_table,
+    read_table_with_envelope,
+    write_delta,
+)
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
@@ -51,8 +59,21 @@ def decoded_rows(checked_batch: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def batch_writer(topics, table_root: str, mode: str = "quarantine", key: str = "id"):
-    """The ``foreachBatch`` function that upserts one micro-batch into the topic tables."""
+def writer_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a checkpoint's stream stores its batches; made once and kept with the checkpoint."""
+    folder = f"{checkpoint.rstrip('/')}/writer"
+    if not list_dirs(spark, folder):
+        make_dir(spark, f"{folder}/{uuid.uuid4().hex[:16]}")
+    return list_dirs(spark, folder)[0]
+
+
+def batch_writer(
+    topics, table_root: str, writer: str, mode: str = "quarantine", key: str = "id", compact_every: int = 1000
+):
+    """The ``foreachBatch`` function that upserts one micro-batch into the topic tables.
+
+    Every ``compact_every`` batches it folds the tables' deltas into snapshots, so that reads stay short.
+    """
     if mode not in ("quarantine", "fail"):
         raise ValueError("mode is 'quarantine' or 'fail'")
     topics = list(topics)
@@ -76,10 +97,12 @@ def batch_writer(topics, table_root: str, mode: str = "quarantine", key: str = "
                     )
             else:
                 invalid.select(*MESSAGE_ID, "msg_ts", "value", "error").write.mode("overwrite").parquet(
-                    f"{quarantine_folder(table_root)}/batch_id={batch_id:012d}"
+                    batch_folder(quarantine_folder(table_root), writer, batch_id)
                 )
             for t in topics:
-                write_delta(decoded_rows(c, t), table_folder(table_root, t), batch_id, key)
+                write_delta(decoded_rows(c, t), table_folder(table_root, t), writer, batch_id, key)
+                if (batch_id + 1) % compact_every == 0:
+                    compact(batch.sparkSession, table_folder(table_root, t), TOPIC_FIELDS[t], key)
         finally:
             c.unpersist()
 
@@ -94,6 +117,7 @@ def start_ingest(
     trigger: dict | None = None,
     mode: str = "quarantine",
     query_name: str | None = None,
+    compact_every: int = 1000,
 ) -> StreamingQuery:
     """Start upserting a stream of envelopes into one keyed table per topic.
 
@@ -101,8 +125,9 @@ def start_ingest(
     ``{"availableNow": True}`` to drain what is there and stop.
     """
     apply_settings(messages.sparkSession)
+    name = writer_of(messages.sparkSession, checkpoint)
     writer = (
-        messages.writeStream.foreachBatch(batch_writer(topics, table_root, mode))
+        messages.writeStream.foreachBatch(batch_writer(topics, table_root, name, mode, compact_every=compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
@@ -128,7 +153,7 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
         [f for f in ENVELOPE_SCHEMA.fields if f.name != "msg_key"] + [T.StructField("error", T.StringType())]
     )
     folder = quarantine_folder(table_root)
-    parts = [f"{folder}/{d}" for d in list_dirs(spark, folder) if d.startswith("batch_id=")]
+    parts = [f"{folder}/{d}" for d in committed_dirs(spark, folder)]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts).distinct()

@@ -2,7 +2,7 @@
 
 Parquet cannot update rows in place, and rewriting a whole table every five
 seconds would cost the table each time.  Instead each micro-batch writes one
-delta - its latest row per key - into ``<table>/deltas/batch_id=<n>``, and
+delta - its latest row per key - into ``<table>/deltas/<writer>-<batch>``, and
 the table is defined as the latest row per key over all deltas, by the
 arrival order of the message each row came from.  Because the winner is
 decided by arrival order rather than by write order:
@@ -11,8 +11,12 @@ decided by arrival order rather than by write order:
 * cutting the log into different batches gives the same table;
 * identical copies of a message collapse.
 
-``compact`` folds the deltas into a snapshot at a new path, after which
-reads start from the snapshot and only the newer deltas.
+The writer is the stream's checkpoint. A new checkpoint counts its batches from
+zero again, but as another writer it never overwrites what an earlier one stored.
+
+``compact`` folds the deltas into a snapshot at a new path and records which
+ones it folded; reads then take the snapshot and all other deltas. Deltas and
+snapshots count only once their write was finished.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import types as T
 
 from leadlake.operators.latest import latest_per_key
 from leadlake.schemas import ARRIVAL_ORDER
-from leadlake.session import list_dirs
+from leadlake.session import committed_dirs, list_dirs
 
 ENVELOPE_TYPES = {
     "msg_partition": T.IntegerType(),
@@ -37,63 +41,75 @@ def stored_schema(fields) -> T.StructType:
     return T.StructType(envelope + [T.StructField(f, T.StringType(), True) for f in fields])
 
 
-def delta_folder(table_path: str, batch_id: int) -> str:
-    return f"{table_path}/deltas/batch_id={batch_id:012d}"
+def batch_folder(root: str, writer: str, batch_id: int) -> str:
+    """Where one batch of one writer is stored."""
+    return f"{root}/{writer}-{batch_id:012d}"
 
 
-def write_delta(rows: DataFrame, table_path: str, batch_id: int, key: str = "id") -> None:
-    """Write one batch's latest row per key as the batch's delta (replaces a replayed one)."""
+def write_delta(rows: DataFrame, table_path: str, writer: str, batch_id: int, key: str = "id") -> None:
+    """Write one batch's latest row per key as the batch's delta (replaces the same writer's replayed one)."""
     fields = [c for c in rows.columns if c not in ENVELOPE_TYPES]
     latest = latest_per_key(rows, key, ARRIVAL_ORDER, list(ENVELOPE_TYPES) + [f for f in fields if f != key])
-    latest.select(*ENVELOPE_TYPES, *fields).write.mode("overwrite").parquet(delta_folder(table_path, batch_id))
+    folder = batch_folder(f"{table_path}/deltas", writer, batch_id)
+    latest.select(*ENVELOPE_TYPES, *fields).write.mode("overwrite").parquet(folder)
 
 
-def _batch_of(folder_name: str) -> int:
-    return int(folder_name.split("=", 1)[1])
+def _stored(spark: SparkSession, table_path: str) -> tuple[str | None, set[str], list[str]]:
+    """The newest finished snapshot, the deltas that it folded, and the finished deltas that it did not."""
+    snapshots = f"{table_path}/snapshots"
+    finished = committed_dirs(spark, snapshots, "folded/_SUCCESS")
+    snapshot, folded = None, set()
+    if finished:
+        snapshot = f"{snapshots}/{max(finished)}"
+        folded = {r.delta for r in spark.read.schema("delta string").parquet(f"{snapshot}/folded").collect()}
+    return snapshot, folded, [d for d in committed_dirs(spark, f"{table_path}/deltas") if d not in folded]
 
 
-def read_rows(spark: SparkSession, table_path: str, fields) -> DataFrame:
-    """Every stored row (latest snapshot and newer deltas), envelope included."""
+def _read_stored(spark: SparkSession, table_path: str, fields, snapshot: str | None, deltas) -> DataFrame:
     schema = stored_schema(fields)
-    snaps = [d for d in list_dirs(spark, f"{table_path}/snapshots") if d.startswith("upto=")]
-    upto = -1
-    parts: list[str] = []
-    if snaps:
-        last = max(snaps, key=_batch_of)
-        upto = _batch_of(last)
-        parts.append(f"{table_path}/snapshots/{last}")
-    deltas = [d for d in list_dirs(spark, f"{table_path}/deltas") if d.startswith("batch_id=")]
-    parts += [f"{table_path}/deltas/{d}" for d in deltas if _batch_of(d) > upto]
+    parts = [f"{snapshot}/rows"] if snapshot else []
+    parts += [f"{table_path}/deltas/{d}" for d in deltas]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)
 
 
-def read_table_with_envelope(spark: SparkSession, table_path: str, fields, key: str = "id") -> DataFrame:
-    """The keyed table with the envelope of the message each row holds."""
-    rows = read_rows(spark, table_path, fields)
+def read_rows(spark: SparkSession, table_path: str, fields) -> DataFrame:
+    """Every stored row (newest snapshot and the deltas beside it), envelope included."""
+    snapshot, _, deltas = _stored(spark, table_path)
+    return _read_stored(spark, table_path, fields, snapshot, deltas)
+
+
+def _latest(rows: DataFrame, fields, key: str) -> DataFrame:
     carry = list(ENVELOPE_TYPES) + [f for f in fields if f != key]
     return latest_per_key(rows, key, ARRIVAL_ORDER, carry).select(*ENVELOPE_TYPES, *fields)
 
 
+def read_table_with_envelope(spark: SparkSession, table_path: str, fields, key: str = "id") -> DataFrame:
+    """The keyed table with the envelope of the message each row holds."""
+    return _latest(read_rows(spark, table_path, fields), fields, key)
+
+
 def read_keyed_table(spark: SparkSession, table_path: str, fields, key: str = "id") -> DataFrame:
     """The keyed table: one row per key holding its latest record."""
     return read_table_with_envelope(spark, table_path, fields, key).select(*fields)
 
 
 def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> str | None:
-    """Fold the table into a snapshot at a new path; returns that path.
+    """Fold the table into a snapshot at a new path; returns the newest snapshot's path.
 
-    The snapshot carries the envelope so later deltas still compare by
-    arrival order.  Older deltas and snapshots are left in place.
+    The snapshot carries the envelope so other deltas still compare by
+    arrival order.  The list of folded deltas is written last and finishes it: an interrupted
+    compaction leaves a folder that no read uses, and the next one starts anew.
+    Older deltas and snapshots are left in place.
     """
-    deltas = [d for d in list_dirs(spark, f"{table_path}/deltas") if d.startswith("batch_id=")]
+    snapshot, folded, deltas = _stored(spark, table_path)
     if not deltas:
-        return None
-    upto = max(_batch_of(d) for d in deltas)
-    path = f"{table_path}/snapshots/upto={upto:012d}"
-    if f"upto={upto:012d}" in list_dirs(spark, f"{table_path}/snapshots"):
-        return path
-    current = read_table_with_envelope(spark, table_path, fields, key)
-    current.write.mode("errorifexists").parquet(path)
+        return snapshot
+    # Names ascend, also past folders that an interrupted compaction left.
+    taken = [int(name) for name in list_dirs(spark, f"{table_path}/snapshots")]
+    path = f"{table_path}/snapshots/{max(taken, default=0) + 1:012d}"
+    _latest(_read_stored(spark, table_path, fields, snapshot, deltas), fields, key).write.parquet(f"{path}/rows")
+    names = spark.createDataFrame([(d,) for d in sorted(folded | set(deltas))], "delta string")
+    names.coalesce(1).write.parquet(f"{path}/folded")
     return path

@@ -122,7 +122,7 @@ def test_approximate_counts_within_bounds(spark):
     plans = read_table(spark, d, "dp_down_plan")
     exact = {r.downplancode: r.n_leads for r in A.plan_audience_counts(leads, plans).collect()}
     # A small sample target forces the sampled path on this table.
-    est = {r.downplancode: r.n_leads_est for r in A.approx_plan_audience_counts(leads, plans, sample_rows=1500).collect()}
+    est = {r.downplancode: r.n_leads_est for r in A.approx_plan_audience_counts(leads, plans, fraction=0.01).collect()}
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert abs(est[k] - n) <= max(0.05 * n, 20), k

@@ -154,3 +154,37 @@ def test_arrivals_per_minute(spark, tmp_path):
         ts = r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start
         got[(r.topic, ts)] = [r.n_messages, r.n_invalid]
     assert got == dict(counts)
+
+
+def test_replaying_the_end_with_a_new_checkpoint_changes_nothing(spark, tmp_path):
+    d = data_dir("odd")
+    rows, parts = read_log(d), _slices(d, 4)
+    log_dir, end_dir, root = (str(tmp_path / x) for x in ("log", "end", "tables"))
+    for i, p in enumerate(parts):
+        _land(log_dir, p, f"part-{i}.parquet")
+    _land(end_dir, parts[-1], "part-end.parquet")
+    _run(spark, log_dir, ["xiuzheng"], root, str(tmp_path / "ckpt"))
+    folder, fields = I.table_folder(root, "xiuzheng"), TOPIC_FIELDS["xiuzheng"]
+    expected = _expected(rows, "xiuzheng")
+    rejected = I.read_quarantine(spark, root).count()
+    _run(spark, end_dir, ["xiuzheng"], root, str(tmp_path / "second"))
+    assert _table(spark, root, "xiuzheng") == expected
+    assert I.read_quarantine(spark, root).count() == rejected
+    compact(spark, folder, fields)
+    _run(spark, end_dir, ["xiuzheng"], root, str(tmp_path / "third"))
+    assert _table(spark, root, "xiuzheng") == expected
+
+
+def test_an_unfinished_snapshot_is_ignored_and_made_anew(spark, tmp_path):
+    d = data_dir("odd")
+    log_dir, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    _land(log_dir, pq.read_table(f"{d}/lead_messages.parquet"), "part.parquet")
+    _run(spark, log_dir, ["xiuzheng"], root, str(tmp_path / "ckpt"))
+    folder, fields = I.table_folder(root, "xiuzheng"), TOPIC_FIELDS["xiuzheng"]
+    expected = _expected(read_log(d), "xiuzheng")
+    os.makedirs(f"{folder}/snapshots/000000000001/rows")
+    assert _table(spark, root, "xiuzheng") == expected
+    assert compact(spark, folder, fields).endswith("000000000002")
+    assert _table(spark, root, "xiuzheng") == expected
+    shutil.rmtree(f"{folder}/deltas")
+    assert _table(spark, root, "xiuzheng") == expected
