@@ -27,6 +27,10 @@ from leadlake.llm.shared_keys import PACKED_SCHEMA, key_totals, pack, unpack
 from leadlake.llm.texts import block_of, count_blocks, slices, string_bytes, window_hashes
 
 
+#: Texts with copies up to this number are sent to all tasks; more are joined by shuffling.
+MOST_BROADCAST = 1_000_000
+
+
 @lru_cache(maxsize=4)
 def difference_cover(prime: int) -> tuple[int, tuple[int, ...]]:
     """A modulus v = prime**2 + prime + 1 and prime + 1 residues whose differences cover it.
@@ -79,6 +83,26 @@ def _open_places(data, offsets, length, cover, repeated) -> np.ndarray:
     return np.flatnonzero(near & (np.arange(len(data)) + length <= ends))
 
 
+def _split_copies(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Settle whole documents that occur more than once: all of their strings repeat.
+
+    The first frame is the result for all copies but one of each text. The second has all other documents, and
+    ``copied`` marks those that stand for their copies.
+    """
+    key = [F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes")]
+    keyed = docs.select("doc_id", "text", *key)
+    several = keyed.filter(F.col("n_bytes") >= length).groupBy("text_key", "n_bytes")
+    several = several.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    if several.count() <= MOST_BROADCAST:
+        several = F.broadcast(several)
+    marked = keyed.join(several, ["text_key", "n_bytes"], "left")
+    stands = F.col("n").isNull() | F.col("doc_id").eqNullSafe(F.col("first"))
+    size = F.col("n_bytes").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    copies = marked.filter(~stands).select("doc_id", size, whole.alias("removed"), F.lit(b"").alias("kept"))
+    return copies, marked.filter(stands).select("doc_id", "text", F.col("n").isNotNull().alias("copied"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -91,7 +115,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     name_length = length - cover[0] + 1
     n_blocks = count_blocks(docs)
     order = [("doc_id", "ascending"), ("text", "ascending")]
-    blocks = docs.select("doc_id", "text", block_of(n_blocks, "doc_id", F.xxhash64("text")).alias("block"))
+    copies, rest = _split_copies(docs, length)
+    blocks = rest.select("doc_id", "text", "copied", block_of(n_blocks, "doc_id", F.xxhash64("text")).alias("block"))
+
+    def twice(rows: pa.Table) -> pa.Table:
+        """The rows, and once more those that stand for several documents."""
+        return pa.concat_tables([rows, rows.filter(rows["copied"])])
 
     def parts(rows: pa.Table):
         data, offsets = string_bytes(rows["text"])
@@ -116,12 +145,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield first, last, data, places, starts, window_hashes(data, starts, length)
 
     def send_names(rows: pa.Table) -> pa.Table:
-        return pack(rows["block"][0].as_py(), names(rows), n_blocks, width=5)
+        return pack(rows["block"][0].as_py(), names(twice(rows)), n_blocks, width=5)
 
     def send_strings(rows: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(rows):
             return pack(0, np.zeros(0, np.uint64), n_blocks)
-        rows = rows.sort_by(order)
+        rows = twice(rows)
         strings = [part[-1] for part in open_strings(rows, totals)]
         return pack(rows["block"][0].as_py(), np.concatenate(strings), n_blocks)
 
@@ -134,8 +163,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         for _, _, data, places, starts, hashes in found:
             starts = starts[counts[np.searchsorted(keys, hashes)] > 1]
             change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + length, -1)
+            change[starts] += 1
+            change[starts + length] -= 1
             covered = np.cumsum(change[:-1]) > 0
             for a, b in zip(places[:-1].tolist(), places[1:].tolist(), strict=True):
                 own = covered[a:b]
@@ -159,4 +188,4 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     totals = first.withColumn("step", F.lit(1)).union(key_totals(strings).withColumn("step", F.lit(2)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return by_block.cogroup(totals.groupBy("block")).applyInArrow(cut, schema)
+    return by_block.cogroup(totals.groupBy("block")).applyInArrow(cut, schema).union(copies)

@@ -21,7 +21,7 @@ SPACES = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Documents are looked at in slices of about this many bytes, to bound the arrays in memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
