@@ -45,9 +45,6 @@ CRITERIA_CELLS: tuple[str, ...] = (
     "string10", "string11", "string12", "string13", "string14",
 )
 
-# Lead columns any rule reads.
-CRITERIA_LEAD_COLUMNS: tuple[str, ...] = tuple(dict.fromkeys(lc for _, lc in CRITERIA))
-
 # Which rule anchors a plan's join with the leads: the first active one in
 # this order, from the lead columns with the most distinct values (phone,
 # upload batch, branch, city) down to the two-valued flags.
@@ -87,11 +84,11 @@ def plan_matches_lead(plan_prefix: str = "p_") -> Column:
 
     Plan columns carry ``plan_prefix``; lead columns keep their names.
     """
-    conds = [
-        F.col(plan_prefix + pc).isNull() | (F.col(lc) == F.col(plan_prefix + pc))
-        for pc, lc in CRITERIA
-    ]
-    return reduce(lambda a, b: a & b, conds)
+    rules = F
+    for plan_col, lead_col in CRITERIA:
+        cell, value = F.col(plan_prefix + plan_col), F.col(lead_col)
+        rules = rules.when(cell.isNotNull() & ~cell.eqNullSafe(value), F.lit(False))
+    return rules.otherwise(F.lit(True))
 
 
 def anchor_rule() -> Column:

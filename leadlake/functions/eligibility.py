@@ -37,8 +37,3 @@ def is_eligible() -> Column:
     """The eligibility predicate as a filter (null-rejecting comparisons)."""
     conds = [F.col(c) == F.lit(v) for c, v in FLAG_VALUES.items()] + [F.col("zyoutdate").isNull()]
     return reduce(lambda a, b: a & b, conds)
-
-
-def eligible_flag() -> Column:
-    """Eligibility as a non-null boolean column."""
-    return reduce(lambda a, b: a & b, [passes(r) for r in REASONS])

@@ -70,6 +70,10 @@ def error_for(parsed: Column, obj: Column, fields) -> Column:
     )
 
 
+def _fields_by_topic(topics) -> Column:
+    return F.create_map(*[x for t in topics for x in (F.lit(t), F.array(*[F.lit(f) for f in TOPIC_FIELDS[t]]))])
+
+
 def topic_error(topic: Column, parsed: Column, obj: Column, topics=None) -> Column:
     """The contract error of a message, each topic checked against its own record.
 
@@ -77,8 +81,7 @@ def topic_error(topic: Column, parsed: Column, obj: Column, topics=None) -> Colu
     size whatever the number of topics; a message of a topic without a
     record schema is ``unknown_topic``.
     """
-    names = list(topics or TOPIC_FIELDS)
-    by_topic = F.create_map(*[x for t in names for x in (F.lit(t), F.array(*[F.lit(f) for f in TOPIC_FIELDS[t]]))])
+    by_topic = _fields_by_topic(topics or TOPIC_FIELDS)
     fields = F.element_at(by_topic, topic)
     missing = F.size(F.array_except(fields, F.map_keys(obj))) > 0
     non_string = F.exists(fields, lambda f: ~F.schema_of_variant(obj[f]).isin(*_STRING_OR_NULL))
@@ -95,3 +98,8 @@ def topic_error(topic: Column, parsed: Column, obj: Column, topics=None) -> Colu
 def field_value(obj: Column, field: str) -> Column:
     """A record field as text: its decoded JSON string, or null."""
     return F.try_variant_get(obj[field], "$", "string")
+
+
+def record_values(topic: Column, obj: Column) -> Column:
+    """All field values of a record, in the order of its topic's fields."""
+    return F.transform(F.element_at(_fields_by_topic(TOPIC_FIELDS), topic), lambda f: field_value(obj, f))

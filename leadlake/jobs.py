@@ -151,16 +151,16 @@ def approx_distinct_phones_by_city(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- upload batches
 
 
-def upload_batch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.upload_batch_count(_t(spark, tables_dir, "dp_input_opt"))
+def upload_batch_count(spark: SparkSession, tables_dir: str, guidenum: str | None = None) -> DataFrame:
+    return U.upload_batch_count(U.of_batch(_t(spark, tables_dir, "dp_input_opt"), guidenum))
 
 
-def upload_batch_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.upload_batch_lookup(_t(spark, tables_dir, "dp_input_opt"))
+def upload_batch_lookup(spark: SparkSession, tables_dir: str, guidenum: str | None = None) -> DataFrame:
+    return U.upload_batch_lookup(U.of_batch(_t(spark, tables_dir, "dp_input_opt"), guidenum))
 
 
-def upload_batch_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.upload_batch_route(_t(spark, tables_dir, "dp_input_opt"))
+def upload_batch_route(spark: SparkSession, tables_dir: str, guidenum: str | None = None) -> DataFrame:
+    return U.upload_batch_route(U.of_batch(_t(spark, tables_dir, "dp_input_opt"), guidenum))
 
 
 def upload_batch_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +185,8 @@ def staging_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.staging_upsert(spark, name, lines, ["line_no", "guidenum"], root)
 
 
-def batch_field_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.batch_field_layout(_t(spark, tables_dir, "dp_guidenum_field"))
+def batch_field_layout(spark: SparkSession, tables_dir: str, guidenum: str | None = None) -> DataFrame:
+    return U.batch_field_layout(U.of_batch(_t(spark, tables_dir, "dp_guidenum_field"), guidenum))
 
 
 def upload_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,12 +436,8 @@ def jihua_current_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_resend_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = _log(spark, tables_dir)
-    parts = [R.stale_resend_winners(log, t) for t in TOPICS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Current records of all topics that a late re-send of an older version brought back."""
+    return R.stale_resend_winners(_log(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- dispatch scheduling

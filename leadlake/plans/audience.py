@@ -154,49 +154,49 @@ def plan_audience_by_city(leads: DataFrame, plans: DataFrame) -> DataFrame:
 def plan_audience_phone_counts(leads: DataFrame, plans: DataFrame) -> DataFrame:
     """Per plan: reachable leads and distinct non-null phones among them.
 
-    Distinct phones are counted by first reducing to distinct
-    ``(plan, phone)`` pairs (a partial hash aggregate), then counting.
+    Leads are first counted per (plan, phone), so one pass over the matches gives both.
     """
-    m = plan_matches(leads, plans, ["id", "phone"])
-    n_leads = m.groupBy("downplancode").agg(F.count(F.lit(1)).alias("n_leads"))
-    n_phones = (
-        m.where(F.col("phone").isNotNull())
-        .select("downplancode", "phone")
-        .distinct()
-        .groupBy("downplancode")
-        .agg(F.count(F.lit(1)).alias("n_phones"))
-    )
-    counts = n_leads.join(n_phones, "downplancode", "left")
+    phones = plan_matches(leads, plans, ["phone"]).groupBy("downplancode", "phone").agg(F.count(F.lit(1)).alias("n"))
+    counts = phones.groupBy("downplancode").agg(F.sum("n").alias("n_leads"), F.count("phone").alias("n_phones"))
     return _with_zero_counts(plans, counts, ["n_leads", "n_phones"])
 
 
 def plan_overlap_counts(leads: DataFrame, plans: DataFrame) -> DataFrame:
     """Pairs of plans sharing leads, with the number shared (``plan_a < plan_b``).
 
-    The matches are joined with themselves on the lead id; a lead holds at
-    most one row per plan, so its pairs are bounded by the plan count.
+    Leads reached by the same set of plans are counted together, and each set gives its
+    pairs once.  A set holds at most one entry per plan.
     """
-    m = plan_matches(leads, plans, ["id"])
-    a = m.select(F.col("id"), F.col("downplancode").alias("plan_a"))
-    b = m.select(F.col("id"), F.col("downplancode").alias("plan_b"))
-    pairs = a.join(b, "id").where(F.col("plan_a") < F.col("plan_b"))
-    return pairs.groupBy("plan_a", "plan_b").agg(F.count(F.lit(1)).alias("n_shared"))
+    per_lead = plan_matches(leads, plans, ["id"]).groupBy("id").agg(
+        F.array_sort(F.collect_list("downplancode")).alias("reached_by")
+    )
+    sets = per_lead.groupBy("reached_by").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("reached_by", "n", F.posexplode("reached_by").alias("place", "plan_a"))
+    others = F.slice("reached_by", F.col("place") + 2, F.size("reached_by"))
+    pairs = firsts.select("plan_a", F.explode(others).alias("plan_b"), "n")
+    return pairs.groupBy("plan_a", "plan_b").agg(F.sum("n").alias("n_shared"))
+
+
+def _plans_per_lead(leads: DataFrame, plans: DataFrame, columns) -> DataFrame:
+    """``n_plans`` for every eligible lead, 0 included, in one scan of the pool.
+
+    A nameless plan without criteria is added, so that every eligible lead has a match; it is not counted.
+    """
+    cells = ["downplancode", *CRITERIA_CELLS]
+    nameless = plans.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in cells])
+    matches = plan_matches(leads, plans.select(*cells).unionByName(nameless), columns)
+    return matches.groupBy(*columns).agg(F.count("downplancode").alias("n_plans"))
 
 
 def lead_plan_match_counts(leads: DataFrame, plans: DataFrame) -> DataFrame:
     """For every eligible lead: ``id, n_plans``, how many plans reach it (0 possible)."""
-    per_lead = plan_matches(leads, plans, ["id"]).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    el = leads.where(is_eligible()).select("id")
-    return el.join(per_lead, "id", "left").select(
-        "id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_plans")
-    )
+    return _plans_per_lead(leads, plans, ["id"])
 
 
 def unmatched_eligible_leads(leads: DataFrame, plans: DataFrame) -> DataFrame:
     """Eligible leads no plan reaches: ``id, phone, dataprovince, datacity``."""
-    matched = plan_matches(leads, plans, ["id"]).select("id")
-    el = leads.where(is_eligible()).select("id", "phone", "dataprovince", "datacity")
-    return el.join(matched, "id", "left_anti")
+    counts = _plans_per_lead(leads, plans, ["id", "phone", "dataprovince", "datacity"])
+    return counts.where(F.col("n_plans") == 0).drop("n_plans")
 
 
 def plan_active_criteria(plans: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.eligibility import is_eligible
 from leadlake.plans.audience import plan_matches
+from leadlake.session import new_work_dir
 
 # One or more ASCII digits and nothing else.
 DIGITS = r"\A[0-9]+\z"
@@ -34,32 +35,32 @@ def iso_date(c) -> "F.Column":
 
 
 def jihua_split_dispatch(jihua: DataFrame) -> DataFrame:
-    """Each current dispatch plan's quantity split into its parts.
+    """Each current dispatch plan's quantity split into its parts: one row per part size.
 
     A plan is split when its flag says yes and its number of parts is a
     positive whole number; otherwise it is one part.  Parts differ by at
-    most one lead and sum to the quantity (earlier parts take the
-    remainder).  A quantity that is not a whole number gives null part sizes.
+    most one lead and sum to the quantity, so a plan has one or two part sizes:
+    ``n_with_size`` parts, from ``first_part`` on, hold ``part_quantity`` leads each.
+    Earlier parts are the larger ones.  A quantity that is not a whole number gives a null size.
     """
     parts = whole_number(F.col("chaijiefenshu"))
-    split = F.col("shifouchaijie").isin(*YES) & (parts > 0)
-    n = F.when(split, parts).otherwise(F.lit(1))
-    q = whole_number(F.col("xiafaliang"))
+    split = F.coalesce(F.col("shifouchaijie").isin(*YES) & (parts > 0), F.lit(False))
     base = jihua.select(
-        "id", "xiafariqi", q.alias("quantity"), n.alias("n_parts"), F.coalesce(split, F.lit(False)).alias("split")
-    )
-    exploded = base.select("*", F.explode(F.sequence(F.lit(1), F.col("n_parts"))).alias("part_no"))
-    share = F.floor(F.col("quantity") / F.col("n_parts")) + F.when(
-        F.col("part_no") <= F.col("quantity") % F.col("n_parts"), F.lit(1)
-    ).otherwise(F.lit(0))
-    return exploded.select(
         "id",
         "xiafariqi",
-        F.col("part_no").cast("int"),
-        F.col("n_parts").cast("int"),
-        "split",
-        "quantity",
-        share.cast("long").alias("part_quantity"),
+        whole_number(F.col("xiafaliang")).alias("quantity"),
+        F.when(split, parts).otherwise(F.lit(1)).cast("long").alias("n_parts"),
+        split.alias("split"),
+    )
+    n, size = F.col("n_parts"), F.expr("quantity div n_parts")
+    larger = F.coalesce(F.col("quantity") % n, F.lit(0))
+
+    def row(first, count, quantity):
+        return F.struct(first.alias("first_part"), count.alias("n_with_size"), quantity.alias("part_quantity"))
+
+    sizes = F.array(row(F.lit(1).cast("long"), larger, size + 1), row(larger + 1, n - larger, size))
+    return base.select(
+        "id", "xiafariqi", "n_parts", "split", "quantity", F.inline(F.filter(sizes, lambda s: s["n_with_size"] > 0))
     )
 
 
@@ -69,33 +70,45 @@ def plan_dispatch_capped(leads: DataFrame, plans: DataFrame, as_of) -> DataFrame
     A plan dispatches when ``as_of`` lies in its make-date window
     ``[smakedate, emakedate]`` (a missing or unreadable bound leaves that
     side open).  A plan with a whole-number ``downcount`` takes that many of
-    its leads, lowest lead id first; without one it takes all of them.
+    its leads, lowest lead id first; without one it takes all of them, and ``position`` is null.
 
-    The cap is applied as a rank filter against the largest dispatch count,
-    so each task keeps at most that many rows per plan before the shuffle
-    and a plan reaching a third of the pool never gathers in one task.
+    The matches are cut into ranges of (plan, lead id) of similar size and written
+    to the shared work folder, so that the ranges stay the same when a task is repeated.
+    A count per range tells how many of the plan's leads lie before it.  Leads are then ranked
+    within their range only, so a plan that reaches the whole pool is ranked by many tasks.
     """
+    spark = leads.sparkSession
     day = F.lit(as_of).cast("date")
     lo, hi = iso_date(F.col("smakedate")), iso_date(F.col("emakedate"))
     active = plans.where((lo.isNull() | (lo <= day)) & (hi.isNull() | (day <= hi)))
     caps = active.select("downplancode", whole_number(F.col("downcount")).alias("cap"))
-    m = plan_matches(leads, active, ["id", "phone"])
-    capped_codes = caps.where(F.col("cap").isNotNull())
-    top = capped_codes.agg(F.max("cap")).collect()[0][0]
-    uncapped = m.join(caps.where(F.col("cap").isNull()).select("downplancode"), "downplancode", "left_semi")
-    out = uncapped.select("downplancode", "id", "phone", F.lit(None).cast("int").alias("position"))
-    if top is not None and top > 0:
-        w = Window.partitionBy("downplancode").orderBy("id")
-        ranked = (
-            m.join(capped_codes.select("downplancode"), "downplancode", "left_semi")
-            .withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= F.lit(int(top)))
-            .join(capped_codes, "downplancode")
-            .where(F.col("position") <= F.col("cap"))
-            .select("downplancode", "id", "phone", F.col("position").cast("int"))
-        )
-        out = out.unionByName(ranked)
-    return out
+    uncapped = active.where(whole_number(F.col("downcount")).isNull())
+    capped = active.where(whole_number(F.col("downcount")) > 0)
+
+    path = new_work_dir(spark, "dispatch-ranges")
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    matches = plan_matches(leads, capped, ["id", "phone"]).repartitionByRange(n_ranges, "downplancode", "id")
+    matches.withColumn("range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+
+    earlier = Window.partitionBy("downplancode").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        ranged.groupBy("downplancode", "range")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .join(caps, "downplancode")
+        .where(F.col("before") < F.col("cap"))
+        .select("downplancode", "range", "before", "cap")
+    )
+    within = Window.partitionBy("downplancode", "range").orderBy("id")
+    listed = (
+        ranged.join(ranges, ["downplancode", "range"])
+        .withColumn("position", F.col("before") + F.row_number().over(within))
+        .where(F.col("position") <= F.col("cap"))
+        .select("downplancode", "id", "phone", "position")
+    )
+    rest = plan_matches(leads, uncapped, ["id", "phone"])
+    return listed.unionByName(rest.withColumn("position", F.lit(None).cast("long")))
 
 
 # Strategy timers seen in practice: "HH:mm", a six-field cron expression
@@ -136,8 +149,9 @@ def celue_timer_dispatch(celue: DataFrame, leads: DataFrame, as_of) -> DataFrame
     reads as a daily time.  Runs are ordered by time, then priority (words
     before numbers, lower first), then id.  Each strategy draws eligible
     pool leads of its list type (``mingdanleixing`` = lead ``infotype``) and
-    province (``xiafasheng`` = lead ``dataprovince``); ``n_available``
-    counts them and ``n_dispatched`` is that, capped by the strategy's
+    province (``xiafasheng`` = lead ``dataprovince``).  A lead goes to one
+    strategy only: ``n_available`` counts those that earlier runs of the same type and
+    province left, and ``n_dispatched`` is that, capped by the strategy's
     whole-number quantity.  Lead counts are aggregated per (type, province)
     before the join, so the pool is scanned once and never joined row by row.
     """
@@ -160,14 +174,17 @@ def celue_timer_dispatch(celue: DataFrame, leads: DataFrame, as_of) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n_available"))
     )
     j = sched.join(pool, ["mingdanleixing", "xiafasheng"], "left")
-    avail = F.coalesce(F.col("n_available"), F.lit(0))
-    out = j.select(
-        "id",
-        "run_at",
-        "priority",
-        "quantity",
-        avail.alias("n_available"),
-        F.when(F.col("quantity").isNull(), avail).otherwise(F.least(avail, F.col("quantity"))).alias("n_dispatched"),
+    run_order = [F.col("run_at").asc(), F.col("priority").asc_nulls_last(), F.col("id").asc()]
+    pool_size = F.coalesce(F.col("n_available"), F.lit(0))
+    # Null quantities take all that is left; least() passes over them.
+    wanted = F.least(pool_size, F.col("quantity"))
+    earlier = (
+        Window.partitionBy("mingdanleixing", "xiafasheng")
+        .orderBy(*run_order)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    left = F.greatest(pool_size - F.coalesce(F.sum(wanted).over(earlier), F.lit(0)), F.lit(0))
+    out = j.select("id", "run_at", "priority", "quantity", left.alias("n_available"))
+    out = out.withColumn("n_dispatched", F.least("n_available", "quantity"))
     # Run order is a distributed sort, not a numbering in one task.
-    return out.orderBy(F.col("run_at").asc(), F.col("priority").asc_nulls_last(), F.col("id").asc())
+    return out.orderBy(*run_order)

@@ -8,14 +8,13 @@ not depend on how the log is cut into micro-batches.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlake.functions.json_contract import field_value, record_values
 from leadlake.operators.latest import latest_per_key
-from leadlake.operators.messages import decode_valid
-from leadlake.operators.upsert import keyed_upsert
+from leadlake.operators.messages import checked, decode_valid
+from leadlake.operators.upsert import keyed_upsert, with_updates
 from leadlake.schemas import ARRIVAL_ORDER, TOPIC_FIELDS
 
 ENVELOPE = ("msg_partition", "msg_offset", "msg_ts")
@@ -53,15 +52,20 @@ def xiaoshou_as_of(base: DataFrame, messages: DataFrame, t) -> DataFrame:
 
 
 def xiaoshou_changes_between(base: DataFrame, messages: DataFrame, t1, t2) -> DataFrame:
-    """Ids whose row at ``t2`` is new (``insert``) or differs from ``t1`` (``update``)."""
+    """Ids whose row at ``t2`` is new (``insert``) or differs from ``t1`` (``update``).
+
+    One pass finds each id's row at both times.
+    """
     fields = list(TOPIC_FIELDS["xiaoshou"])
-    before = xiaoshou_as_of(base, messages, t1)
-    after = xiaoshou_as_of(base, messages, t2)
-    b = before.select(*[F.col(f).alias("b_" + f) for f in fields])
-    j = after.join(b, after["id"] == b["b_id"], "left")
-    same = reduce(lambda x, y: x & y, [F.col(f).eqNullSafe(F.col("b_" + f)) for f in fields[1:]])
-    change = F.when(F.col("b_id").isNull(), F.lit("insert")).when(~same, F.lit("update"))
-    return j.select("id", change.alias("change")).where(F.col("change").isNotNull())
+    rows = with_updates(base.select(*fields), xiaoshou_updates(messages, t2), ARRIVAL_ORDER)
+    record, order = F.struct(*fields[1:]), F.struct("_is_update", *ARRIVAL_ORDER)
+    known = (F.col("_is_update") == 0) | (F.col("msg_ts") <= F.lit(t1).cast("timestamp"))
+    both = rows.groupBy("id").agg(
+        F.max_by(record, F.when(known, order)).alias("before"),
+        F.max_by(record, order).alias("after"),
+    )
+    change = F.when(F.col("before").isNull(), "insert").when(~F.col("before").eqNullSafe(F.col("after")), "update")
+    return both.select("id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def xiaoshou_current_by_source(merged: DataFrame) -> DataFrame:
@@ -107,35 +111,35 @@ def jihua_current_by_month(jihua: DataFrame) -> DataFrame:
     return jihua.groupBy("huodongyue", "xiafasheng", "xiafafangshi").agg(F.count(F.lit(1)).alias("n_plans"))
 
 
-def stale_resend_winners(messages: DataFrame, topic: str) -> DataFrame:
-    """Final rows of a topic won by a late re-send of an older version.
+def stale_resend_winners(messages: DataFrame) -> DataFrame:
+    """Final rows of all topics that were won by a late re-send of an older version.
 
-    The winner's values equal those of an earlier valid message E of the id,
-    and some valid message with different values arrived after E and before
-    the winner.  Per id that is: the first same-valued earlier message comes
-    before the last different-valued one.  Two aggregates and one join on
-    ``(id)``; no per-id lists are built.
+    A version is a record with certain values; it is known by a digest of them.  Each
+    version's first and last arrival suffice: the version that arrived last won, and it is a
+    re-send if another version arrived after its first arrival.  The one to ask is the version
+    that arrived last among the others, so two versions per id are ranked.  Both
+    steps reduce rows in each task before the shuffle, whatever an id's share of the log.
     """
-    fields = list(TOPIC_FIELDS[topic])
-    rows = decode_valid(messages, topic).distinct()
-    carry = list(ENVELOPE) + fields[1:]
-    win = latest_per_key(rows, "id", ARRIVAL_ORDER, carry)
-    w = win.select(
-        F.col("id").alias("w_id"),
-        F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("w_at"),
-        *[F.col(f).alias("w_" + f) for f in fields[1:]],
-        F.col("msg_partition").alias("w_partition"),
-        F.col("msg_offset").alias("w_offset"),
+    valid = checked(messages).where(F.col("error").isNull())
+    at = F.struct(*ARRIVAL_ORDER)
+    versions = (
+        valid.select(
+            "topic",
+            field_value(F.col("_obj"), "id").alias("id"),
+            F.sha2(F.to_json(record_values(F.col("topic"), F.col("_obj"))), 256).alias("version"),
+            at.alias("at"),
+        )
+        .groupBy("topic", "id", "version")
+        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
     )
-    j = rows.join(w, rows["id"] == w["w_id"])
-    at = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    same = reduce(lambda x, y: x & y, [F.col(f).eqNullSafe(F.col("w_" + f)) for f in fields[1:]])
-    earlier = at < F.col("w_at")
-    agg = j.where(earlier).groupBy("id", "w_partition", "w_offset").agg(
-        F.min(F.when(same, at)).alias("first_same"),
-        F.max(F.when(~same, at)).alias("last_diff"),
+    latest = Window.partitionBy("topic", "id").orderBy(F.desc("last_at"))
+    last_two = versions.withColumn("place", F.row_number().over(latest)).where(F.col("place") <= 2)
+    winner = F.col("place") == 1
+    ids = last_two.groupBy("topic", "id").agg(
+        F.max(F.when(winner, F.col("first_at"))).alias("first_at"),
+        F.max(F.when(winner, F.col("last_at"))).alias("won_at"),
+        F.max(F.when(~winner, F.col("last_at"))).alias("other_at"),
     )
-    return agg.where(F.col("first_same") < F.col("last_diff")).select(
-        F.lit(topic).alias("topic"), "id", F.col("w_partition").alias("msg_partition"),
-        F.col("w_offset").alias("msg_offset"),
+    return ids.where(F.col("first_at") < F.col("other_at")).select(
+        "topic", "id", F.col("won_at.msg_partition"), F.col("won_at.msg_offset")
     )

@@ -26,6 +26,11 @@ FIRST_ROW_ORDER = ("filepath", "operator", "csvmodel", "datapurpose")
 CC_STAGING_TABLE = STAGING_PREFIX + "CC"
 
 
+def of_batch(rows: DataFrame, guidenum: str | None) -> DataFrame:
+    """The rows of one batch, or all rows when no batch number is given."""
+    return rows if guidenum is None else rows.where(F.col("guidenum") == F.lit(guidenum))
+
+
 def upload_batch_count(uploads: DataFrame) -> DataFrame:
     """``guidenum, n_uploaded`` for every batch (0 when nothing was uploaded)."""
     return uploads.groupBy("guidenum").agg(F.count_if(uploaded()).cast("bigint").alias("n_uploaded"))

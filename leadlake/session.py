@@ -14,11 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, runtime re-planning,
-# last-key-wins parsing of JSON objects with repeated keys, and no constraint
-# propagation: the plan-matching join carries twenty "cell IS NULL OR lead =
-# cell" terms over aliased plan columns, and inferring constraints from them
-# grows combinatorially once the plan side is filtered, exhausting the
-# driver's memory before the query starts.
+# last-key-wins parsing of JSON objects with repeated keys, stream state
+# on disk, because the arrival monitor remembers every message, and no constraint
+# propagation: for the join of leads with plans the optimizer would infer so many
+# constraints that planning does not end.
 SESSION_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +25,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

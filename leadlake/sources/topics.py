@@ -50,10 +50,6 @@ def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def topic_filter(topics) -> Column:
-    return F.col("topic").isin(parse_topic_list(topics))
-
-
 def topic_source(
     spark: SparkSession,
     topics,

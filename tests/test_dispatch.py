@@ -30,14 +30,16 @@ def test_split_parts_sum_to_quantity(spark):
         {"id": "c", "shifouchaijie": "Y", "chaijiefenshu": "0", "xiafaliang": "7"},
         {"id": "d", "shifouchaijie": "是", "chaijiefenshu": " 2", "xiafaliang": "7"},
         {"id": "e", "shifouchaijie": "是", "chaijiefenshu": "4", "xiafaliang": "450条"},
+        {"id": "f", "shifouchaijie": "是", "chaijiefenshu": "3000000000", "xiafaliang": "5"},
     ])
     rows = D.jihua_split_dispatch(df).collect()
     parts = defaultdict(list)
     for r in rows:
-        parts[r.id].append((r.part_no, r.part_quantity))
-    assert sorted(parts["a"]) == [(1, 4), (2, 3), (3, 3)]
-    assert parts["b"] == [(1, 10)] and parts["c"] == [(1, 7)] and parts["d"] == [(1, 7)]
-    assert sorted(parts["e"]) == [(1, None), (2, None), (3, None), (4, None)]
+        parts[r.id].append((r.first_part, r.n_with_size, r.part_quantity))
+    assert sorted(parts["a"]) == [(1, 1, 4), (2, 2, 3)]
+    assert parts["b"] == [(1, 1, 10)] and parts["c"] == [(1, 1, 7)] and parts["d"] == [(1, 1, 7)]
+    assert parts["e"] == [(1, 4, None)]
+    assert sorted(parts["f"]) == [(1, 5, 1), (6, 2999999995, 0)]
 
 
 def test_capped_lists_take_the_lowest_ids(spark):
@@ -63,6 +65,27 @@ def test_capped_lists_take_the_lowest_ids(spark):
 
 
 
+def test_a_lead_goes_to_one_strategy_only(spark):
+    names = ["id", "dingshiqi", "youxianji", "xiafaliang"]
+    rows = [("late", "10:00", None, "9"), ("low", "09:00", "低", None), ("high", "09:00", "高", "3"), ("two", "09:00", "2", "1")]
+    celue = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).select(
+        "*",
+        F.lit("2026-01-01").alias("youxiaoqiqishi"),
+        F.lit("2026-12-31").alias("youxiaoqijiezhi"),
+        F.lit("A").alias("mingdanleixing"),
+        F.lit("B").alias("xiafasheng"),
+    )
+    leads = spark.range(5).select(
+        *(F.lit("N").alias(c) for c in ("isblack", "isptninput", "string1")),
+        F.lit("0").alias("downstate"),
+        F.lit(None).cast("string").alias("zyoutdate"),
+        F.lit("A").alias("infotype"),
+        F.lit("B").alias("dataprovince"),
+    )
+    got = [(r.id, r.n_available, r.n_dispatched) for r in D.celue_timer_dispatch(celue, leads, date(2026, 6, 1)).collect()]
+    assert got == [("high", 5, 3), ("low", 2, 2), ("two", 0, 0), ("late", 0, 0)]
+
+
 def test_timer_dispatch_schedule(spark):
     d = data_dir("sf0.01")
     out = jobs.celue_timer_dispatch(spark, d, as_of=date(2026, 11, 8))

@@ -36,7 +36,19 @@ def test_single_plan_filters_reach_the_scan(spark):
     assert f"EqualTo(comcode,{comcode})" in pushed
 
 
-def test_all_plans_scan_the_pool_once(spark):
-    text = _plan(jobs.plan_audience_counts(spark, data_dir("sf0.01")))
+@pytest.mark.parametrize("name", [
+    "plan_audience_counts", "plan_audience_phone_counts", "plan_overlap_counts", "lead_plan_match_counts",
+    "unmatched_eligible_leads",
+])
+def test_all_plans_scan_the_pool_once(spark, name):
+    text = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert len(re.findall(r"Location: [^\n]*dp_list_cust", text)) == 1
     assert "BroadcastHashJoin" in text and "NestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("name", [
+    "xiaoshou_as_of", "xiaoshou_changes_between", "xiaoshou_current_by_source", "stale_resend_winners",
+])
+def test_merges_read_the_log_once(spark, name):
+    text = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"Location: [^\n]*lead_messages", text)) == 1
