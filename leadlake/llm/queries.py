@@ -65,7 +65,7 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids as ORC files and read back where each document lies."""
     path = new_work_dir(spark, "token-ids")
     token_files.write_token_ids(_table(spark, tables_dir, "documents"), path, tokenizer_json(), END_ID)
-    return token_files.token_digests(token_files.read_token_ids(spark, path))
+    return token_files.token_digests(spark, path)
 
 
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

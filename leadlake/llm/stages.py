@@ -52,4 +52,4 @@ def token_id_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Write the documents' token ids as ORC files and return where each document lies in them."""
     path = new_work_dir(spark, "token-ids")
     token_files.write_token_ids(docs, path, tokenizer_json(), END_ID)
-    return token_files.token_digests(token_files.read_token_ids(spark, path))
+    return token_files.token_digests(spark, path)

@@ -76,16 +76,24 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before this one, over all files. It comes from
     one total per file, for which only the counts are read.
     """
-    rows = spark.read.orc(path)
+    return _with_starts(spark.read.orc(path), path).select("doc_id", "start", "n_tokens", "ids")
+
+
+def _with_starts(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``start`` to rows of the files at ``path``."""
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("file_no").agg(F.sum("n_tokens").alias("n"))
+    files = rows.sparkSession.read.orc(path).groupBy("file_no").agg(F.sum("n_tokens").alias("n"))
     files = files.select("file_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("files_before"))
-    start = (F.col("files_before") + F.col("file_start")).alias("start")
-    return rows.join(files, "file_no").select("doc_id", start, "n_tokens", "ids")
+    return rows.join(files, "file_no").withColumn("start", F.col("files_before") + F.col("file_start"))
+
 
+def token_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's place, number of ids, and the CRC-32 of the ids as little-endian 32-bit integers.
 
-def token_digests(tokens: DataFrame) -> DataFrame:
-    """Each document's place, number of ids, and the CRC-32 of the ids as little-endian 32-bit integers."""
+    The ids are digested where they are read and not shuffled.
+    """
+    names = ["doc_id", "file_no", "file_start", "n_tokens"]
+    rows = spark.read.orc(path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,10 +101,10 @@ def token_digests(tokens: DataFrame) -> DataFrame:
             values = np.ascontiguousarray(column.values.to_numpy(zero_copy_only=False), "<u4")
             ends = column.offsets.to_numpy()
             sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            columns = [batch.column(name) for name in ("doc_id", "start", "n_tokens")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
-            )
+            columns = [batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())], [*names, "ids_crc32"])
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(digest, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, file_no int, file_start long, n_tokens long, ids_crc32 long"
+    digests = _with_starts(rows.select(*names, "ids").mapInArrow(digest, schema), path)
+    return digests.select("doc_id", "start", "n_tokens", "ids_crc32")
