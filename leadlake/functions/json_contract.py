@@ -95,11 +95,16 @@ def topic_error(topic: Column, parsed: Column, obj: Column, topics=None) -> Colu
     )
 
 
-def field_value(obj: Column, field: str) -> Column:
+def field_value(obj: Column, field: str | Column) -> Column:
     """A record field as text: its decoded JSON string, or null."""
     return F.try_variant_get(obj[field], "$", "string")
 
 
+def record_fields(topic: Column) -> Column:
+    """The names of a topic's fields."""
+    return F.element_at(_fields_by_topic(TOPIC_FIELDS), topic)
+
+
 def record_values(topic: Column, obj: Column) -> Column:
     """All field values of a record, in the order of its topic's fields."""
-    return F.transform(F.element_at(_fields_by_topic(TOPIC_FIELDS), topic), lambda f: field_value(obj, f))
+    return F.transform(record_fields(topic), lambda f: field_value(obj, f))

@@ -11,23 +11,28 @@ they pick one from the data, as described in each job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import messages as M
 from leadlake.operators import staging as ST
+from leadlake.plans import assignments as G
 from leadlake.plans import audience as A
+from leadlake.plans import contacts as C
 from leadlake.plans import dispatch as D
+from leadlake.plans import history as H
 from leadlake.plans import messages as L
 from leadlake.plans import records as R
 from leadlake.plans import uploads as U
-from leadlake.schemas import TOPICS
+from leadlake.schemas import TOPIC_FIELDS, TOPICS
 from leadlake.session import apply_settings, new_work_dir, spread
 from leadlake.sources.tables import read_table, table_path
 from leadlake.sources.topics import topic_messages, topic_source
 from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
+from leadlake.streaming.keyed_table import compact, stored_versions
 
 
 # Tables whose rows are parsed, which is worth spreading over every core.
@@ -205,6 +210,23 @@ def upload_lines_duplicate_phones(spark: SparkSession, tables_dir: str) -> DataF
     return U.upload_lines_duplicate_phones(_t(spark, tables_dir, "upload_lines"))
 
 
+def upload_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import uploaded lines that bring a new phone number; set the others aside with the reason.
+
+    Accepted lines go to an import table with all their columns, the others to a reject table.
+    """
+    opts, lines = _t(spark, tables_dir, "dp_input_opt"), _t(spark, tables_dir, "upload_lines")
+    work = new_work_dir(spark, "upload-import")
+    outcomes = U.upload_outcomes(opts, lines, _leads(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outcomes.where(F.col("outcome") == "new").write.parquet(f"{work}/imported")
+        outcomes.where(F.col("outcome") != "new").write.parquet(f"{work}/rejected")
+    finally:
+        outcomes.unpersist()
+    both = spark.read.parquet(f"{work}/imported", f"{work}/rejected")
+    return both.select("guidenum", "line_no", "number", "outcome")
+
+
 # ---------------------------------------------------------------- message log
 
 DEFAULT_TOPICS = "celue,xiuzheng,celue"
@@ -352,6 +374,24 @@ def ingest_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "topic string, stopped boolean, error string, n_rows bigint")
 
 
+def compact_keyed_tables(spark: SparkSession, tables_dir: str, every_seconds: int = 60) -> DataFrame:
+    """Fold each ingested table's changes into a snapshot; report its stored rows before and after.
+
+    The tables are also compacted at intervals while the log is still being ingested.
+    """
+    work, query = _drain(spark, tables_dir, list(TOPICS), "compact")
+    folders = {t: I.table_folder(f"{work}/tables", t) for t in TOPICS}
+    while not query.awaitTermination(every_seconds):
+        for t, folder in folders.items():
+            compact(spark, folder, TOPIC_FIELDS[t])
+    rows = []
+    for t, folder in folders.items():
+        before = stored_versions(spark, folder, TOPIC_FIELDS[t])
+        compact(spark, folder, TOPIC_FIELDS[t])
+        rows.append((t, before, stored_versions(spark, folder, TOPIC_FIELDS[t])))
+    return spark.createDataFrame(rows, "topic string, rows_before bigint, rows_after bigint")
+
+
 def _first_line(text: str) -> str:
     for line in text.splitlines():
         if "is invalid" in line:
@@ -440,6 +480,38 @@ def stale_resend_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stale_resend_winners(_log(spark, tables_dir))
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table of their own and read it."""
+    path = new_work_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every record; the written history also holds the versions' fields."""
+    return _written(spark, H.record_history(_log(spark, tables_dir)), "history").drop("record")
+
+
+def contact_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One contact list over all lead sources."""
+    return C.contact_master(_leads(spark, tables_dir), _t(spark, tables_dir, "xiaoshou_base"), _log(spark, tables_dir))
+
+
+def _sales_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.keyed_upsert_xiaoshou(_t(spark, tables_dir, "xiaoshou_base"), _log(spark, tables_dir))
+
+
+def pool_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed the current sales leads into the lead pool, written as a new table."""
+    return _written(spark, C.refreshed_pool(_leads(spark, tables_dir), _sales_leads(spark, tables_dir)), "pool")
+
+
+def xiaoshou_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current sales leads with the contact corrections applied."""
+    corrections = R.final_table(_log(spark, tables_dir), "xiuzheng")
+    return C.corrected_sales_leads(_sales_leads(spark, tables_dir), corrections)
+
+
 # ---------------------------------------------------------------- dispatch scheduling
 
 
@@ -468,3 +540,8 @@ def celue_timer_dispatch(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     as_of = as_of if as_of is not None else _latest_arrival_date(spark, tables_dir)
     log = _log(spark, tables_dir)
     return D.celue_timer_dispatch(R.final_table(log, "celue"), _leads(spark, tables_dir), as_of)
+
+
+def celue_timer_dispatch_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strategy and day that each eligible lead is given to over all validity dates."""
+    return G.strategy_assignments(R.final_table(_log(spark, tables_dir), "celue"), _leads(spark, tables_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.eligibility import is_eligible
+from leadlake.operators.ranges import stored_in_ranges
 from leadlake.plans.audience import plan_matches
-from leadlake.session import new_work_dir
 
 # One or more ASCII digits and nothing else.
 DIGITS = r"\A[0-9]+\z"
@@ -77,7 +77,6 @@ def plan_dispatch_capped(leads: DataFrame, plans: DataFrame, as_of) -> DataFrame
     A count per range tells how many of the plan's leads lie before it.  Leads are then ranked
     within their range only, so a plan that reaches the whole pool is ranked by many tasks.
     """
-    spark = leads.sparkSession
     day = F.lit(as_of).cast("date")
     lo, hi = iso_date(F.col("smakedate")), iso_date(F.col("emakedate"))
     active = plans.where((lo.isNull() | (lo <= day)) & (hi.isNull() | (day <= hi)))
@@ -85,11 +84,8 @@ def plan_dispatch_capped(leads: DataFrame, plans: DataFrame, as_of) -> DataFrame
     uncapped = active.where(whole_number(F.col("downcount")).isNull())
     capped = active.where(whole_number(F.col("downcount")) > 0)
 
-    path = new_work_dir(spark, "dispatch-ranges")
-    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    matches = plan_matches(leads, capped, ["id", "phone"]).repartitionByRange(n_ranges, "downplancode", "id")
-    matches.withColumn("range", F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.parquet(path)
+    matches = plan_matches(leads, capped, ["id", "phone"])
+    ranged = stored_in_ranges(matches, ["downplancode", "id"], "dispatch-ranges")
 
     earlier = Window.partitionBy("downplancode").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (

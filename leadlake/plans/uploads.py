@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlake.functions.phones import phone_number
 from leadlake.operators.staging import STAGING_PREFIX
 
 
@@ -152,3 +153,22 @@ def upload_lines_duplicate_phones(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("n_lines") >= 2)
     )
+
+
+def upload_outcomes(uploads: DataFrame, lines: DataFrame, leads: DataFrame) -> DataFrame:
+    """The lines of routed batches with their phone ``number`` and import ``outcome``.
+
+    ``no_phone``: no digits; ``repeated``: an earlier line of any routed batch has the number, by
+    batch and line; ``known``: a pool lead has it; ``new``: the line may be imported.
+
+    The earliest line of each number is an aggregate. It is joined back by batch and line, which no two
+    lines share, so a number on a third of all lines does not gather them in one task.
+    """
+    routed = upload_batch_route(uploads).select("guidenum")
+    rows = lines.join(routed, "guidenum", "left_semi").dropDuplicates(["guidenum", "line_no"])
+    rows = rows.withColumn("number", phone_number(F.col("mphone")))
+    known = leads.select(phone_number(F.col("phone")).alias("number")).distinct().withColumn("known", F.lit("known"))
+    first = rows.where(F.col("number").isNotNull()).groupBy("number").agg(F.min(F.struct("guidenum", "line_no")).alias("at"))
+    first = first.join(known, "number", "left").select("at.*", F.coalesce("known", F.lit("new")).alias("first_outcome"))
+    outcome = F.when(F.col("number").isNull(), "no_phone").otherwise(F.coalesce("first_outcome", F.lit("repeated")))
+    return rows.join(first, ["guidenum", "line_no"], "left").withColumn("outcome", outcome).drop("first_outcome")

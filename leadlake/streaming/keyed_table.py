@@ -21,6 +21,8 @@ snapshots count only once their write was finished.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,6 +82,11 @@ def read_rows(spark: SparkSession, table_path: str, fields) -> DataFrame:
     return _read_stored(spark, table_path, fields, snapshot, deltas)
 
 
+def stored_versions(spark: SparkSession, table_path: str, fields) -> int:
+    """How many record versions the table stores: one per message that it still holds a row of."""
+    return read_rows(spark, table_path, fields).select("msg_partition", "msg_offset").distinct().count()
+
+
 def _latest(rows: DataFrame, fields, key: str) -> DataFrame:
     carry = list(ENVELOPE_TYPES) + [f for f in fields if f != key]
     return latest_per_key(rows, key, ARRIVAL_ORDER, carry).select(*ENVELOPE_TYPES, *fields)
@@ -106,9 +113,10 @@ def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> st
     snapshot, folded, deltas = _stored(spark, table_path)
     if not deltas:
         return snapshot
-    # Names ascend, also past folders that an interrupted compaction left.
-    taken = [int(name) for name in list_dirs(spark, f"{table_path}/snapshots")]
-    path = f"{table_path}/snapshots/{max(taken, default=0) + 1:012d}"
+    # Names ascend, also past folders that an interrupted compaction left. Two compactions at once
+    # write two snapshots; reads take one of them and all deltas that it did not fold.
+    taken = [int(name.split("-")[0]) for name in list_dirs(spark, f"{table_path}/snapshots")]
+    path = f"{table_path}/snapshots/{max(taken, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
     _latest(_read_stored(spark, table_path, fields, snapshot, deltas), fields, key).write.parquet(f"{path}/rows")
     names = spark.createDataFrame([(d,) for d in sorted(folded | set(deltas))], "delta string")
     names.coalesce(1).write.parquet(f"{path}/folded")

@@ -184,7 +184,7 @@ def test_an_unfinished_snapshot_is_ignored_and_made_anew(spark, tmp_path):
     expected = _expected(read_log(d), "xiuzheng")
     os.makedirs(f"{folder}/snapshots/000000000001/rows")
     assert _table(spark, root, "xiuzheng") == expected
-    assert compact(spark, folder, fields).endswith("000000000002")
+    assert os.path.basename(compact(spark, folder, fields)).startswith("000000000002-")
     assert _table(spark, root, "xiuzheng") == expected
     shutil.rmtree(f"{folder}/deltas")
     assert _table(spark, root, "xiuzheng") == expected
