@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leadlake.llm.texts import find_words, ragged, slices, string_bytes, word_column
+from leadlake.llm.texts import Words, find_words, ragged, slices, string_bytes, word_column, word_hashes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -41,34 +41,55 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
+        self._starts = np.zeros(0, np.int64)
         self._sizes = np.zeros(0, np.int32)
         self._ids = np.zeros(0, np.int32)
+        # The words' hashes in ascending order, and the place of the word that each belongs to.
+        self._hashes = np.zeros(0, np.uint64)
+        self._hashed = np.zeros(0, np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
-        """Add the ids of new words to those remembered."""
-        ids, sizes = [self._ids], [self._sizes]
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Add the ids of new words to those remembered; return the words' places."""
+        ids, sizes = [self._ids], []
         for first in range(0, len(words), 1000):
             some = words[first : first + 1000].to_pylist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             places = np.array(encoding.word_ids, np.int64)
             sizes.append(np.bincount(places, minlength=len(some)).astype(np.int32))
+        new = np.concatenate(sizes)
+        places = np.arange(len(self._words), len(self._words) + len(words))
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(new, dtype=np.int64) - new])
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids, self._sizes = np.concatenate(ids), np.concatenate([self._sizes, new])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._hashed = np.insert(self._hashed, at, places[order])
+        return places
 
     def _find(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among those remembered."""
-        places = pc.index_in(words, value_set=self._words)
-        if places.null_count:
-            if len(self._words) + places.null_count > self._remembered:
-                self._forget()
-                self._learn(words)
-                return np.arange(len(words))
-            self._learn(words.filter(places.is_null()))
-            known = len(self._words) - places.null_count
-            new = places.is_null().to_numpy(zero_copy_only=False)
-            return np.where(new, known + np.cumsum(new) - 1, places.fill_null(0).to_numpy())
-        return places.to_numpy()
+        """Each word's place among those remembered; new words are learned.
+
+        Words are looked up by hash and then compared, so two words with one hash are not confused.
+        """
+        if not len(words):
+            return np.zeros(0, np.int64)
+        data, offsets = string_bytes(words)
+        hashes = word_hashes(Words(data, offsets[:-1], offsets[1:], offsets[:-1]))
+        places, known = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        if len(self._hashes):
+            at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+            places = self._hashed[at]
+            known = self._hashes[at] == hashes
+            same = pc.equal(self._words.take(pa.array(places[known])), words.filter(pa.array(known)))
+            known[known] = same.to_numpy(zero_copy_only=False)
+        if len(self._words) + np.count_nonzero(~known) > self._remembered:
+            self._forget()
+            known[:] = False
+        if not known.all():
+            places[~known] = self._learn(words.filter(pa.array(~known)), hashes[~known])
+        return places
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
@@ -77,8 +98,7 @@ class WordEncoder:
         for first, last in slices(offsets, 4 << 20):
             which, document = self._word_places(data, offsets[first : last + 1])
             sizes = self._sizes[which]
-            starts = (np.cumsum(self._sizes, dtype=np.int64) - self._sizes)[which]
-            ids.append(self._ids[ragged(starts, sizes)])
+            ids.append(self._ids[ragged(self._starts[which], sizes)])
             counts.append(np.bincount(document, sizes, last - first).astype(np.int64))
         return np.concatenate(ids), np.concatenate(counts)
 

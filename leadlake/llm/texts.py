@@ -64,6 +64,13 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
+def sliced(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in slices of about ``limit`` bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    for first, last in slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), limit):
+        yield batch.slice(first, last - first)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """The words of the documents that ``offsets`` cuts ``data`` into."""
     inside = np.zeros(len(data) + 2, bool)
