@@ -1,7 +1,9 @@
 """Token ids of whole texts, encoding each distinct word of a batch once.
 
-This suits tokenizers that drop white space and never join text across it, such as
-byte-pair encodings with an end-of-word mark: a text's ids are then its words' ids in a row.
+This suits tokenizers that drop white space and never join text across it, nor a letter or
+digit with a stop such as a comma after it, like byte-pair encodings with an end-of-word mark:
+a text's ids are then its words' ids in a row. Words are cut before stops, so that a word is
+encoded once whatever follows it.
 """
 
 from __future__ import annotations
@@ -79,7 +81,10 @@ class WordEncoder:
         hashes = word_hashes(Words(data, offsets[:-1], offsets[1:], offsets[:-1]))
         places, known = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
         if len(self._hashes):
-            at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+            # Searching in ascending order stays close in memory.
+            order = np.argsort(hashes)
+            at = np.empty(len(hashes), np.int64)
+            at[order] = np.minimum(np.searchsorted(self._hashes, hashes[order]), len(self._hashes) - 1)
             places = self._hashed[at]
             known = self._hashes[at] == hashes
             same = pc.equal(self._words.take(pa.array(places[known])), words.filter(pa.array(known)))
@@ -113,7 +118,7 @@ class WordEncoder:
 
     def _word_places(self, data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word of some texts, its place among the remembered words, and its text."""
-        words = find_words(data[places[0] : places[-1]], places - places[0], lower=False)
+        words = find_words(data[places[0] : places[-1]], places - places[0], lower=False, stops=True)
         column = word_column(words).dictionary_encode()
         return self._find(column.dictionary)[column.indices.to_numpy()], words.document
 

@@ -25,6 +25,9 @@ SLICE_BYTES = 1 << 17
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_STOP = np.zeros(256, bool)
+_IS_STOP[list(b",.;:!?")] = True
+_IS_ALPHANUMERIC = np.array([chr(i).isascii() and chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20_011)
@@ -71,15 +74,21 @@ def sliced(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBa
         yield batch.slice(first, last - first)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """The words of the documents that ``offsets`` cuts ``data`` into."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, stops: bool = False) -> Words:
+    """The words of the documents that ``offsets`` cuts ``data`` into.
+
+    With ``stops``, a word also ends between an ASCII letter or digit and one of ``,.;:!?``.
+    """
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(_IS_SPACE[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if stops:
+        cut[1:-1] |= _IS_ALPHANUMERIC[data[:-1]] & _IS_STOP[data[1:]]
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    return Words(_LOWER[data] if lower else data, start, end, np.searchsorted(offsets, start, "right") - 1)
+    document = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+    return Words(_LOWER[data] if lower else data, start, end, document)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
