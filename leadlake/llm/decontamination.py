@@ -5,6 +5,9 @@ words into lower case. Every window of a few words is hashed, and the windows of
 benchmark items meet in a hash join. Where a window has placeholders, the values behind them must
 correspond one to one: what is equal in the item is equal in the document, and the other way round.
 
+A capital that opens a sentence or line does not tell a name from a plain word. Windows with such words are
+therefore read twice, once with all of them as names and once with all as plain words, and meet in either reading.
+
 Everything runs as column expressions.
 """
 
@@ -15,6 +18,17 @@ from pyspark.sql import functions as F
 
 #: Marks a word as a name; no text keeps this character otherwise.
 _NAME = "\x02"
+#: Marks a capitalised word that opens a sentence or line, and so may be a name.
+_OPENER = "\x03"
+
+#: Words that often open sentences and are no names.
+NO_NAMES = (
+    "After All Also An And Another Any Are As At Because Before Both But By Can Could Did Do Does During Each Either Every "
+    "Find For From Given Has Have He Her Here Hers His How However If In Into Is It Its Let Many More Most Much My Neither "
+    "No Nor Not Now Of On Once One Only Or Our Out Over She Should Since So Some Such Than That The Their Them Then There "
+    "These They This Those Though To Two Under Until Up Was We Were What When Where Whether Which While Who Whose Why With "
+    "Would Yes Yet You Your"
+).split()
 
 #: Units of measure and money, lower-cased. A unit must follow a number.
 UNITS = (
@@ -28,29 +42,45 @@ MOST_BROADCAST = 1_000_000
 
 
 def template_words(text: str | Column) -> Column:
-    """A text's words in lower case, without punctuation; names carry a mark in front.
+    """A text's words in lower case, without punctuation; names and possible names carry a mark in front.
 
-    A name is a capitalised word after a word or comma, so not one that opens a sentence. Separators within
-    numbers are dropped.
+    A name is a capitalised word after a word or comma. One that opens a sentence or line may be a name.
+    Separators within numbers are dropped.
     """
-    text = F.translate(F.coalesce(text, F.lit("")), _NAME, " ")
+    text = F.translate(F.coalesce(text, F.lit("")), _NAME + _OPENER, "  ")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_NAME}]+"), lambda w: w != "")
+    plain = rf"(?:{'|'.join(NO_NAMES)})(?!\p{{L}})"
+    text = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{_NAME}])(?!{plain})", _OPENER)
+    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_NAME}{_OPENER}]+"), lambda w: w != "")
+
+
+def _read(words: Column, as_names: Column) -> Column:
+    """The words with possible names read as names or as plain words."""
+    return F.transform(words, lambda w: F.when(as_names, F.translate(w, _OPENER, _NAME)).otherwise(F.translate(w, _OPENER, "")))
 
 
 def _is_slot(word: Column) -> Column:
     return (word < ":") | word.isin(UNITS)
 
 
+def _template_hash(word: Column) -> Column:
+    kind = F.when(word < "\x04", _NAME).when(word < ":", "0").when(word.isin(UNITS), "1").otherwise(word)
+    return F.xxhash64(kind)
+
+
 def template_hashes(words: Column) -> Column:
-    """A hash per word, the same for all names, all numbers and all units."""
+    """A hash per word, the same for all names and possible names, all numbers and all units."""
+    return F.transform(words, _template_hash)
+
 
-    def one(word: Column) -> Column:
-        kind = F.when(word < "\x03", "\x02").when(word < ":", "0").when(word.isin(UNITS), "1").otherwise(word)
-        return F.xxhash64(kind)
+def _plain_hashes(words: Column, hashes: Column) -> Column:
+    """The hashes with those of possible names replaced by those of plain words."""
 
-    return F.transform(words, one)
+    def one(word: Column, hashed: Column) -> Column:
+        return F.when(word.startswith(_OPENER), _template_hash(F.translate(word, _OPENER, ""))).otherwise(hashed)
+
+    return F.zip_with(words, hashes, one)
 
 
 def window_hashes(hashes: Column, n: int) -> Column:
@@ -66,6 +96,25 @@ def _slot_pattern(words: Column, start: Column, n: int) -> Column:
     return F.transform(values, lambda v: F.array_position(values, v))
 
 
+def _windows(texts: DataFrame, n: int) -> DataFrame:
+    """One row per window and reading of the column ``words``, with the other columns.
+
+    Adds as_names, the reading; start, the window's place from 0; and window, its hash. A window that both
+    readings share has one row with a hash, and a null in the other reading.
+    """
+    others = [c for c in texts.columns if c != "words"]
+    texts = texts.select(*others, "words", template_hashes(F.col("words")).alias("names"))
+    texts = texts.select(*others, "names", _plain_hashes(F.col("words"), F.col("names")).alias("plain"))
+    texts = texts.select(*others, window_hashes(F.col("names"), n).alias("names"), window_hashes(F.col("plain"), n).alias("plain"))
+    plain = F.zip_with("plain", "names", lambda p, q: F.when(p != q, p))
+    readings = F.array(
+        F.struct(F.lit(True).alias("as_names"), F.col("names").alias("windows")),
+        F.struct(F.lit(False).alias("as_names"), plain.alias("windows")),
+    )
+    texts = texts.select(*others, F.inline(readings))
+    return texts.select(*others, "as_names", F.posexplode("windows").alias("start", "window"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least: int = 1) -> DataFrame:
     """One row for each document and benchmark item that share at least ``least`` windows of ``n`` words.
 
@@ -73,35 +122,42 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least:
     of id and text that tells documents apart. An item with fewer than ``n`` words is only found as a whole
     document. Null and empty texts match nothing. Repeated rows of either table count once.
     """
-    items = benchmark.select("item_id", "text").distinct().withColumn("item_words", template_words("text"))
-    items = items.withColumn("windows", window_hashes(template_hashes(F.col("item_words")), n))
-    own = F.size(F.array_distinct("windows")).alias("n_item_windows")
-    items = items.select("item_id", "item_words", own, F.posexplode("windows").alias("item_start", "window"))
-    slots = F.exists(F.slice("item_words", F.col("item_start") + 1, F.lit(n)), _is_slot)
-    pattern = F.when(slots, _slot_pattern(F.col("item_words"), F.col("item_start") + 1, n))
-    items = items.select("item_id", "n_item_windows", "window", pattern.alias("pattern")).distinct()
+    items = benchmark.select("item_id", "text").distinct().select("item_id", template_words("text").alias("words"))
+    items = items.withColumn("own", window_hashes(template_hashes(_read(F.col("words"), F.lit(False))), n))
+    items = _windows(items.withColumn("item_words", F.col("words")), n).filter("window is not null")
+    words = _read(F.col("item_words"), F.col("as_names"))
+    items = items.select(
+        "item_id",
+        F.size(F.array_distinct("own")).alias("n_item_windows"),
+        F.get("own", F.col("start")).alias("item_window"),
+        "window",
+        "start",
+        words.alias("item_words"),
+    )
+    slots = F.exists(F.slice("item_words", F.col("start") + 1, F.lit(n)), _is_slot)
+    pattern = F.when(slots, _slot_pattern(F.col("item_words"), F.col("start") + 1, n))
+    items = items.select("item_id", "n_item_windows", "item_window", "window", pattern.alias("pattern")).distinct()
     if items.count() <= MOST_BROADCAST:
         items = F.broadcast(items)
 
     key = F.xxhash64("doc_id", "text").alias("doc_key")
-    windows = window_hashes(F.col("hashes"), n)
-    found = (
-        docs.select("doc_id", key, template_hashes(template_words("text")).alias("hashes"))
-        .select("doc_id", "doc_key", F.posexplode(windows).alias("start", "window"))
-        .join(items, "window")
-    )
-    sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "window")
+    found = _windows(docs.select("doc_id", key, template_words("text").alias("words")), n).join(items, "window")
+    sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window")
     # Windows with placeholders need the words behind them, which only their documents are asked for.
     open_ = found.filter("pattern is not null").groupBy("doc_key").agg(
-        F.collect_set(F.struct("item_id", "n_item_windows", "window", "start", "pattern")).alias("open")
+        F.collect_set(F.struct("item_id", "n_item_windows", "item_window", "as_names", "start", "pattern")).alias("open")
     )
     asked = docs.select("doc_id", key, "text").join(open_, "doc_key")
     asked = asked.select("doc_id", "doc_key", "open", template_words("text").alias("words"))
-    same = F.filter("open", lambda o: _slot_pattern(F.col("words"), o["start"] + 1, n) == o["pattern"])
-    checked = asked.select("doc_id", "doc_key", F.explode(same).alias("o"))
-    checked = checked.select("doc_id", "doc_key", "o.item_id", "o.n_item_windows", "o.window")
+
+    def same(o: Column) -> Column:
+        window = _read(F.slice("words", o["start"] + 1, F.lit(n)), o["as_names"])
+        return _slot_pattern(window, F.lit(1), n) == o["pattern"]
+
+    checked = asked.select("doc_id", "doc_key", F.explode(F.filter("open", same)).alias("o"))
+    checked = checked.select("doc_id", "doc_key", "o.item_id", "o.n_item_windows", "o.item_window")
     matches = sure.union(checked).groupBy("doc_id", "doc_key", "item_id", "n_item_windows")
-    matches = matches.agg(F.count_distinct("window").alias("n_windows")).filter(F.col("n_windows") >= least)
+    matches = matches.agg(F.count_distinct("item_window").alias("n_windows")).filter(F.col("n_windows") >= least)
     return matches.select("doc_id", "item_id", "n_windows", "n_item_windows", "doc_key")
 
 
