@@ -13,6 +13,8 @@ Everything runs as column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ UNITS = (
     "months years percent dollars dollar usd eur euros euro cents mph kmh"
 ).split()
 
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Each is a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+#: A short item with fewer plain words than this says too little to be known with other values.
+LEAST_PLAIN = 3
+
 #: Benchmark windows up to this number are sent to all tasks; more are joined by shuffling.
 MOST_BROADCAST = 1_000_000
 
@@ -45,9 +53,12 @@ def template_words(text: str | Column) -> Column:
     """A text's words in lower case, without punctuation; names and possible names carry a mark in front.
 
     A name is a capitalised word after a word or comma. One that opens a sentence or line may be a name.
-    Separators within numbers are dropped.
+    Separators within numbers are dropped. In scripts without spaces, every character is a word.
     """
     text = F.translate(F.coalesce(text, F.lit("")), _NAME + _OPENER, "  ")
+    # One range is quick to rule out, and most texts have nothing in it.
+    spaced = F.regexp_replace(text, f"({_UNSPACED})", " $1 ")
+    text = F.when(text.rlike(r"[\u0E00-\x{3FFFF}]"), spaced).otherwise(text)
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
     plain = rf"(?:{'|'.join(NO_NAMES)})(?!\p{{L}})"
@@ -83,81 +94,106 @@ def _plain_hashes(words: Column, hashes: Column) -> Column:
     return F.zip_with(words, hashes, one)
 
 
+def _each_window(hashes: Column, n: int, one: Callable[[Column], Column]) -> Column:
+    """``one`` of every place, from 1, at which n words in a row begin; empty for shorter texts."""
+    starts = F.sequence(F.lit(1), F.size(hashes) - n + 1)
+    return F.when(F.size(hashes) >= n, F.transform(starts, one)).otherwise(F.array().cast("array<bigint>"))
+
+
 def window_hashes(hashes: Column, n: int) -> Column:
-    """A hash of every n words in a row; a shorter text is one window, and an empty one has none."""
-    last = F.greatest(F.size(hashes) - n + 1, F.lit(1))
-    windows = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(n))))
-    return F.when(F.size(hashes) > 0, windows).otherwise(F.array().cast("array<bigint>"))
+    """A hash of every n words in a row."""
+    return _each_window(hashes, n, lambda i: F.xxhash64(F.slice(hashes, i, F.lit(n))))
 
 
-def _slot_pattern(words: Column, start: Column, n: int) -> Column:
-    """For each placeholder in a window, the place of the first one with the same value."""
-    values = F.filter(F.slice(words, start, F.lit(n)), _is_slot)
+def _short_hashes(hashes: Column, words: Column, n: int) -> Column:
+    """Like window_hashes, but windows with few plain words are hashed with the values of their placeholders."""
+    slots = [F.xxhash64(F.lit(x)) for x in (_NAME, "0", "1")]
+
+    def one(i: Column) -> Column:
+        kinds = F.slice(hashes, i, F.lit(n))
+        values = F.transform(F.slice(words, i, F.lit(n)), lambda w: F.translate(w, _NAME + _OPENER, ""))
+        return F.when(F.size(F.filter(kinds, lambda h: ~h.isin(slots))) >= LEAST_PLAIN, F.xxhash64(kinds)).otherwise(F.xxhash64(values))
+
+    return _each_window(hashes, n, one)
+
+
+def _slot_pattern(words: Column) -> Column:
+    """For each placeholder among a window's words, the place of the first one with the same value."""
+    values = F.filter(words, _is_slot)
     return F.transform(values, lambda v: F.array_position(values, v))
 
 
-def _windows(texts: DataFrame, n: int) -> DataFrame:
+def _windows(texts: DataFrame, n: int, short: list[int]) -> DataFrame:
     """One row per window and reading of the column ``words``, with the other columns.
 
-    Adds as_names, the reading; start, the window's place from 0; and window, its hash. A window that both
+    Windows have n words and each of the lengths in ``short``. Adds as_names, the reading; length; start, the
+    window's place from 0; and window, its hash. A window that both
     readings share has one row with a hash, and a null in the other reading.
     """
     others = [c for c in texts.columns if c != "words"]
     texts = texts.select(*others, "words", template_hashes(F.col("words")).alias("names"))
-    texts = texts.select(*others, "names", _plain_hashes(F.col("words"), F.col("names")).alias("plain"))
-    texts = texts.select(*others, window_hashes(F.col("names"), n).alias("names"), window_hashes(F.col("plain"), n).alias("plain"))
-    plain = F.zip_with("plain", "names", lambda p, q: F.when(p != q, p))
-    readings = F.array(
-        F.struct(F.lit(True).alias("as_names"), F.col("names").alias("windows")),
-        F.struct(F.lit(False).alias("as_names"), plain.alias("windows")),
-    )
-    texts = texts.select(*others, F.inline(readings))
-    return texts.select(*others, "as_names", F.posexplode("windows").alias("start", "window"))
+    texts = texts.select(*others, *["words"][: len(short)], "names", _plain_hashes(F.col("words"), F.col("names")).alias("plain"))
+    columns, readings = [], []
+    for length in (n, *short):
+        for kind in ("names", "plain"):
+            hashes = F.col(kind)
+            windows = window_hashes(hashes, n) if length == n else _short_hashes(hashes, F.col("words"), length)
+            columns.append(windows.alias(f"{kind}_{length}"))
+        plain = F.zip_with(f"plain_{length}", f"names_{length}", lambda p, q: F.when(p != q, p))
+        for as_names, windows in ((True, F.col(f"names_{length}")), (False, plain)):
+            readings.append(F.struct(F.lit(as_names).alias("as_names"), F.lit(length).alias("length"), windows.alias("windows")))
+    texts = texts.select(*others, *columns).select(*others, F.inline(F.array(*readings)))
+    return texts.select(*others, "as_names", "length", F.posexplode("windows").alias("start", "window"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least: int = 1) -> DataFrame:
     """One row for each document and benchmark item that share at least ``least`` windows of ``n`` words.
 
     Columns: doc_id, item_id, n_windows (the item's distinct windows found), n_item_windows, and doc_key, a hash
-    of id and text that tells documents apart. An item with fewer than ``n`` words is only found as a whole
-    document. Null and empty texts match nothing. Repeated rows of either table count once.
+    of id and text that tells documents apart. An item with fewer than ``n`` words is one window of its own length,
+    which is enough to match. Null and empty texts match nothing. Repeated rows of either table count once.
     """
     items = benchmark.select("item_id", "text").distinct().select("item_id", template_words("text").alias("words"))
     items = items.withColumn("own", window_hashes(template_hashes(_read(F.col("words"), F.lit(False))), n))
-    items = _windows(items.withColumn("item_words", F.col("words")), n).filter("window is not null")
+    sizes = items.select(F.size("words").alias("size")).filter(F.col("size").between(1, n - 1)).distinct()
+    short = sorted(row["size"] for row in sizes.collect())
+    items = _windows(items.withColumn("item_words", F.col("words")), n, short)
+    items = items.filter((F.col("length") == F.least(F.size("item_words"), F.lit(n))) & F.col("window").isNotNull())
     words = _read(F.col("item_words"), F.col("as_names"))
     items = items.select(
         "item_id",
-        F.size(F.array_distinct("own")).alias("n_item_windows"),
-        F.get("own", F.col("start")).alias("item_window"),
+        F.greatest(F.size(F.array_distinct("own")), F.lit(1)).alias("n_item_windows"),
+        F.coalesce(F.get("own", F.col("start")), F.lit(0)).alias("item_window"),
         "window",
         "start",
+        "length",
         words.alias("item_words"),
     )
-    slots = F.exists(F.slice("item_words", F.col("start") + 1, F.lit(n)), _is_slot)
-    pattern = F.when(slots, _slot_pattern(F.col("item_words"), F.col("start") + 1, n))
-    items = items.select("item_id", "n_item_windows", "item_window", "window", pattern.alias("pattern")).distinct()
+    words = F.slice("item_words", F.col("start") + 1, F.col("length"))
+    pattern = F.when(F.exists(words, _is_slot), _slot_pattern(words))
+    items = items.select("item_id", "n_item_windows", "item_window", "window", "length", pattern.alias("pattern")).distinct()
     if items.count() <= MOST_BROADCAST:
         items = F.broadcast(items)
 
     key = F.xxhash64("doc_id", "text").alias("doc_key")
-    found = _windows(docs.select("doc_id", key, template_words("text").alias("words")), n).join(items, "window")
+    found = _windows(docs.select("doc_id", key, template_words("text").alias("words")), n, short)
+    found = found.drop("length").join(items, "window")
     sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window")
     # Windows with placeholders need the words behind them, which only their documents are asked for.
     open_ = found.filter("pattern is not null").groupBy("doc_key").agg(
-        F.collect_set(F.struct("item_id", "n_item_windows", "item_window", "as_names", "start", "pattern")).alias("open")
+        F.collect_set(F.struct("item_id", "n_item_windows", "item_window", "as_names", "start", "length", "pattern")).alias("open")
     )
     asked = docs.select("doc_id", key, "text").join(open_, "doc_key")
     asked = asked.select("doc_id", "doc_key", "open", template_words("text").alias("words"))
 
     def same(o: Column) -> Column:
-        window = _read(F.slice("words", o["start"] + 1, F.lit(n)), o["as_names"])
-        return _slot_pattern(window, F.lit(1), n) == o["pattern"]
+        return _slot_pattern(_read(F.slice("words", o["start"] + 1, o["length"]), o["as_names"])) == o["pattern"]
 
     checked = asked.select("doc_id", "doc_key", F.explode(F.filter("open", same)).alias("o"))
     checked = checked.select("doc_id", "doc_key", "o.item_id", "o.n_item_windows", "o.item_window")
     matches = sure.union(checked).groupBy("doc_id", "doc_key", "item_id", "n_item_windows")
-    matches = matches.agg(F.count_distinct("item_window").alias("n_windows")).filter(F.col("n_windows") >= least)
+    matches = matches.agg(F.count_distinct("item_window").alias("n_windows"))
+    matches = matches.filter(F.col("n_windows") >= F.least(F.lit(least), "n_item_windows"))
     return matches.select("doc_id", "item_id", "n_windows", "n_item_windows", "doc_key")
 
 
