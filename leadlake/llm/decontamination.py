@@ -149,6 +149,8 @@ def _windows(texts: DataFrame, n: int, short: list[int]) -> DataFrame:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least: int = 1) -> DataFrame:
     """One row for each document and benchmark item that share at least ``least`` windows of ``n`` words.
 
+    An item with fewer windows than ``least`` matches when all of them are found.
+
     Columns: doc_id, item_id, n_windows (the item's distinct windows found), n_item_windows, and doc_key, a hash
     of id and text that tells documents apart. An item with fewer than ``n`` words is one window of its own length,
     which is enough to match. Null and empty texts match nothing. Repeated rows of either table count once.

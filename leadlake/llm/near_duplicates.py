@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.llm.components import connected_components
 from leadlake.llm.shared_keys import PACKED_SCHEMA, key_totals, pack, unpack
 from leadlake.llm.tables import saved
-from leadlake.llm.texts import block_of, count_blocks, find_words, mix, slices, string_bytes, word_hashes
+from leadlake.llm.texts import WORD, block_of, count_blocks, find_words, mix, slices, string_bytes, word_hashes
 
 FRAGMENTS = 4
 
@@ -67,12 +67,13 @@ def _all_ngrams(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]
 def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """One row per document with its set of n-grams, without those that no other document has.
 
-    Columns: doc_id; n_grams, the size of the whole set; node, a hash of the whole set, null when it is
+    Columns: doc_id; text_hash; n_grams, the size of the whole set; node, a hash of the whole set, null when it is
     empty; ``shared``, the n-grams found in several documents, rare ones first; and n_first, how
     many of them lie among the first n-grams that a similar set must share one of.
     """
     n_blocks = count_blocks(docs)
-    blocks = docs.select("doc_id", "text", block_of(n_blocks, "doc_id", F.xxhash64("text")).alias("block"))
+    text_hash = F.xxhash64("text")
+    blocks = docs.select("doc_id", "text", text_hash.alias("text_hash"), block_of(n_blocks, "doc_id", text_hash).alias("block"))
 
     def send(rows: pa.Table) -> pa.Table:
         # Five bytes per n-gram: a total that is too high only makes an n-gram look less rare.
@@ -97,6 +98,7 @@ def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
+                "text_hash": rows["text_hash"],
                 "n_grams": pa.array(size.astype(np.int64)),
                 "node": pa.array(node.view(np.int64), mask=size == 0),
                 "shared": pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[order].view(np.int64))),
@@ -106,7 +108,7 @@ def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     totals = key_totals(blocks.groupBy("block").applyInArrow(send, PACKED_SCHEMA))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_grams long, node long, shared array<long>, n_first int"
+    schema = f"doc_id {kind}, text_hash long, n_grams long, node long, shared array<long>, n_first int"
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(describe, schema)
 
 
@@ -142,16 +144,14 @@ def _may_link(percent: int, most=None):
     return (percent * (F.col("size_a") + F.col("size_b")) <= (100 + percent) * most) & (F.col("a") != F.col("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_grams and component_id of every document.
+def _grouped_nodes(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' n-gram sets, and each node with the label of its group and its first row.
 
-    Documents link when 100 * overlap >= percent * union of their sets of n-grams.
-    ``component_id`` is the smallest id among all documents that links lead to, the document
-    itself included. Null, empty and blank texts have no n-grams and no links. Rows that share a
-    document id are compared like others.
+    ``first_row`` has the node's smallest doc_id, then the smallest text_hash; null ids come last.
     """
     sets = saved(ngram_sets(docs, n, percent), "ngram-sets")
-    classes = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    classes = sets.filter("node is not null").groupBy("node").agg(F.min(row).alias("first_row"))
     # Documents of a node have the same set, so any of their rows describes it.
     nodes = sets.filter("n_first > 0").dropDuplicates(["node"]).select("node", "n_grams", "shared", "n_first")
     nodes = saved(nodes, "nodes")
@@ -212,12 +212,41 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     links = links.union(_links(overlaps(rest, nodes), percent))
 
     labels = connected_components(links)
-    smallest = classes.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    smallest = saved(smallest.select("node", "label", "smallest"), "classes")
-    groups = smallest.groupBy("label").agg(F.min("smallest").alias("component_id"))
-    members = smallest.join(groups, "label").select("node", "component_id")
+    grouped = classes.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    return sets, saved(grouped.select("node", "label", "first_row"), "classes")
+
+
+def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_grams and component_id of every document.
+
+    Documents link when 100 * overlap >= percent * union of their sets of n-grams.
+    ``component_id`` is the smallest id among all documents that links lead to, the document
+    itself included. Null, empty and blank texts have no n-grams and no links. Rows that share a
+    document id are compared like others.
+    """
+    sets, grouped = _grouped_nodes(docs, n, percent)
+    groups = grouped.groupBy("label").agg(F.min("first_row")["doc_id"].alias("component_id"))
+    members = grouped.join(groups, "label").select("node", "component_id")
     return (
         sets.select("doc_id", "n_grams", "node")
         .join(members, "node", "left")
         .select("doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+
+
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One row of every group of near duplicates, and every row without a word, with all their columns.
+
+    The row with the smallest id stays, and among rows that share it the one with the smallest hash of its text.
+    Ids may be null or shared: rows are told apart by id and text.
+    """
+    _, grouped = _grouped_nodes(docs, n, percent)
+    kept = grouped.groupBy("label").agg(F.min("first_row").alias("row")).select(F.struct("row.doc_id", "row.text_hash").alias("key"))
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike(WORD)
+    rows = docs.filter(has_words).select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("document")
+    )
+    # Rows with the same id and text are copies, of which the first stays.
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    rows = rows.join(kept, "key").withColumn("nth", first).filter("nth = 1")
+    return rows.select("document.*").union(docs.filter(~has_words))

@@ -6,8 +6,7 @@ with the columns that they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.llm import decontamination, mixing, near_duplicates, quality, token_files
 from leadlake.llm.encoding import tokenizer_json
@@ -25,17 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
-
-    Documents without a word are in no group and stay. Of rows that share an id, one stays.
-    """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct()
-    kept = kept.select(F.struct("doc_id").alias("key"))
-    rows = docs.select(F.struct("doc_id").alias("key"), F.xxhash64("text").alias("tie"), F.struct("*").alias("document"))
-    rows = rows.join(kept, "key")
-    first = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-    return rows.withColumn("nth", first).filter("nth = 1").select("document.*")
+    """Keep one document of every group of near duplicates, and all documents without a word."""
+    return near_duplicates.one_of_each(docs)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
