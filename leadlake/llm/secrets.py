@@ -8,6 +8,7 @@ string adds to the compressed size of its surroundings is therefore a measure of
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,11 +24,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Words after which, within REACH characters of the same line, a novel string counts as a secret.
+#: Words near which a novel string counts as a secret: within REACH characters before or after, also across lines,
+#: or as near to the start of the next line with text.
 SENSITIVE = "password|passwd|passphrase|pwd|secret|token|api_?key|access.?key|private.?key|credential|bearer|authorization"
 REACH = 48
 _NEAR = re.compile(rf"(?i:{SENSITIVE})", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+_NOT_SPACE = re.compile(r"\S")
+
+_KEY_HEADER = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,4}PRIVATE KEY(?: BLOCK)?-----")
+#: The lines of a private key that was cut off before its end mark; line breaks may be escaped.
+_KEY_LINES = re.compile(r"(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{16,})+(?:(?:\s|\\[nr])+[A-Za-z0-9+/]+=+)?")
 
 #: Patterns for a quick look at whole columns; texts that match none hold no span of any kind.
 _ANY = rf"(?i:{SENSITIVE})|AKIA|[0-9a-f]{{16}}"
@@ -64,29 +71,79 @@ def marginal_bytes(before: str, candidate: str, after: str, compressor) -> int:
     return len(compressor.compress(around + candidate.encode())) - len(compressor.compress(around))
 
 
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as ranges that do not overlap, in ascending order."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _touches(merged: list[tuple[int, int]], start: int, end: int) -> bool:
+    k = bisect_left(merged, (end,)) - 1
+    return k >= 0 and merged[k][1] > start
+
+
+def _key_blocks(text: str) -> list[tuple[int, int]]:
+    """What stands between the header of each private key and its end mark."""
+    blocks = []
+    for header in _KEY_HEADER.finditer(text):
+        start, end = header.end(), text.find("-----", header.end())
+        if end < 0 or not text.startswith("-----END", end):
+            lines = _KEY_LINES.match(text, start)
+            end = lines.end() if lines else start
+        body = text[start:end]
+        if _CANDIDATE.search(body):
+            blocks.append((end - len(body.lstrip()), start + len(body.rstrip())))
+    return blocks
+
+
+def _near_sensitive(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places where a novel string counts as a secret."""
+    places, line_end = [], -1
+    for start, end in words:
+        places.append((start - REACH, end + REACH))
+        if end > line_end:
+            line_end = text.find("\n", end)
+            line_end = len(text) if line_end < 0 else line_end
+            if below := _NOT_SPACE.search(text, line_end):
+                places.append((below.start(), below.start() + REACH))
+    return _merged(places)
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Long strings without spaces, cut at the sensitive words inside them."""
+    for m in _CANDIDATE.finditer(text):
+        start = m.start()
+        for word in _NEAR.finditer(text, *m.span()):
+            yield start, word.start()
+            start = word.end()
+        yield start, m.end()
+
+
 def find_spans(text: str, compressor) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of a text, by start and then kind; ends are exclusive."""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = sorted((start, end) for _, start, end in spans)
-    sensitive = [m.end() for m in _NEAR.finditer(text)]
-    last = 0
-    for place in sensitive:
-        line_end = text.find("\n", place)
-        for m in _CANDIDATE.finditer(text, max(place, last), len(text) if line_end < 0 else line_end):
-            start, end = m.span()
-            if start > place + REACH:
-                break
+    blocks = _key_blocks(text)
+    known = _merged([(start, end) for _, start, end in spans] + blocks)
+    spans += [("novel", *block) for block in blocks]
+    near = _near_sensitive(text, [m.span() for m in _NEAR.finditer(text)])
+    last = -1
+    for start, end in _candidates(text) if near else ():
+        # A value may be wrapped: what follows a secret after nothing but space is looked at too.
+        wrapped = last >= 0 and start - last <= REACH and text[last:start].isspace()
+        if end - start < 16 or not (wrapped or _touches(near, start, end)) or _touches(known, start, end):
+            continue
+        string = text[start:end]
+        added = marginal_bytes(text[max(0, start - AROUND) : start], string, text[end : end + AROUND], compressor)
+        if added >= NOVELTY * len(string):
+            spans.append(("novel", start, end))
             last = end
-            string = m[0]
-            if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
-                continue
-            if any(a < end and start < b for a, b in known):
-                continue
-            added = marginal_bytes(text[max(0, start - AROUND) : start], string, text[end : end + AROUND], compressor)
-            if added >= NOVELTY * len(string):
-                spans.append(("novel", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -96,7 +153,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``spans`` is an array of (kind, start, end) in code points, empty for clean, empty and null
     texts. Kinds are: ``assign``, a value of 12 or more characters assigned to a name such as
     password; ``access``, an access-key id; ``hex``, 16 or more lower-case hexadecimal digits;
-    ``novel``, another incompressible string on the same line as a sensitive word.
+    ``novel``, another incompressible string near a sensitive word, or the whole body of a private key.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
