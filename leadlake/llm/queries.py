@@ -11,8 +11,10 @@ from leadlake.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    packing,
     quality,
     repeated_text,
+    search,
     secrets,
     token_counts,
     token_files,
@@ -117,3 +119,14 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item by the words that they share."""
+    return search.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of 1024 tokens as possible and tell where each piece lies."""
+    pieces = packing.document_pieces(_table(spark, tables_dir, "documents"), packing.tokenizer_ranks(), END_ID)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
