@@ -23,15 +23,19 @@ from leadlake.plans import audience as A
 from leadlake.plans import contacts as C
 from leadlake.plans import dispatch as D
 from leadlake.plans import history as H
+from leadlake.plans import log_health as K
 from leadlake.plans import messages as L
+from leadlake.plans import persons as P
 from leadlake.plans import records as R
+from leadlake.plans import review as V
 from leadlake.plans import uploads as U
 from leadlake.schemas import TOPIC_FIELDS, TOPICS
 from leadlake.session import apply_settings, new_work_dir, spread
-from leadlake.sources.tables import read_table, table_path
+from leadlake.sources.tables import read_table, table_path, written
 from leadlake.sources.topics import topic_messages, topic_source
 from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
+from leadlake.streaming import sessions as N
 from leadlake.streaming.keyed_table import compact, stored_versions
 
 
@@ -133,6 +137,16 @@ def plan_active_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.plan_active_criteria(_plans(spark, tables_dir))
 
 
+def plan_criterion_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each criterion of each plan costs in leads."""
+    return V.plan_criterion_costs(_leads(spark, tables_dir), _plans(spark, tables_dir))
+
+
+def plan_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans whose audience always lies inside another plan's."""
+    return V.plan_containment(_plans(spark, tables_dir))
+
+
 def ineligible_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.ineligible_reason_counts(_leads(spark, tables_dir))
 
@@ -227,6 +241,12 @@ def upload_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("guidenum", "line_no", "number", "outcome")
 
 
+def upload_mistyped_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New uploaded numbers that are one digit away from a known lead's."""
+    opts, lines, leads = _t(spark, tables_dir, "dp_input_opt"), _t(spark, tables_dir, "upload_lines"), _leads(spark, tables_dir)
+    return U.mistyped_phones(U.upload_outcomes(opts, lines, leads), leads)
+
+
 # ---------------------------------------------------------------- message log
 
 DEFAULT_TOPICS = "celue,xiuzheng,celue"
@@ -301,6 +321,21 @@ def approx_top_updated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.approx_top_updated_keys(_log(spark, tables_dir))
 
 
+def log_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken offset ranges of every partition and what is missing between them."""
+    return K.log_offset_ranges(_t(spark, tables_dir, "lead_messages"))
+
+
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of each topic's messages per day."""
+    return K.message_schema_drift(_log(spark, tables_dir))
+
+
+def update_interval_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly records are updated again, per topic and day and over the whole log."""
+    return K.interval_report(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -408,6 +443,15 @@ def stream_arrivals_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
     return S.read_arrivals(spark, f"{work}/result")
 
 
+def feed_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 60) -> DataFrame:
+    """Run the session monitor over the log as a stream; return its final sessions."""
+    work = new_work_dir(spark, "sessions")
+    stream = topic_source(spark, list(TOPICS), path=table_path(tables_dir, "lead_messages"))
+    query = N.start_feed_sessions(stream, f"{work}/result", f"{work}/checkpoint", gap_seconds, {"availableNow": True})
+    query.awaitTermination()
+    return N.read_feed_sessions(spark, f"{work}/result")
+
+
 # ---------------------------------------------------------------- keyed tables and reports
 
 
@@ -480,16 +524,9 @@ def stale_resend_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stale_resend_winners(_log(spark, tables_dir))
 
 
-def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as a table of their own and read it."""
-    path = new_work_dir(spark, name)
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every record; the written history also holds the versions' fields."""
-    return _written(spark, H.record_history(_log(spark, tables_dir)), "history").drop("record")
+    return written(H.record_history(_log(spark, tables_dir)), "history").drop("record")
 
 
 def contact_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,9 +538,19 @@ def _sales_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.keyed_upsert_xiaoshou(_t(spark, tables_dir, "xiaoshou_base"), _log(spark, tables_dir))
 
 
+def person_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every current lead record."""
+    return P.person_groups(R.final_table(_log(spark, tables_dir), "zengxian"), _sales_leads(spark, tables_dir))
+
+
+def zengxian_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People given free insurance who became sales leads, per partner and theme."""
+    return P.zengxian_conversion(_t(spark, tables_dir, "xiaoshou_base"), _log(spark, tables_dir))
+
+
 def pool_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed the current sales leads into the lead pool, written as a new table."""
-    return _written(spark, C.refreshed_pool(_leads(spark, tables_dir), _sales_leads(spark, tables_dir)), "pool")
+    return written(C.refreshed_pool(_leads(spark, tables_dir), _sales_leads(spark, tables_dir)), "pool")
 
 
 def xiaoshou_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:

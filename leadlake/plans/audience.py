@@ -82,6 +82,24 @@ def _anchored_plans(plans: DataFrame) -> DataFrame:
     )
 
 
+def leads_by_anchor(leads: DataFrame, rules, lead_columns) -> DataFrame:
+    """Each eligible lead once per given rule, with the rule's number ``a_rule`` and the lead's value ``a_value``.
+
+    Rule -1 is that of plans without criteria; every lead meets it.
+    """
+    needed = list(dict.fromkeys([*lead_columns, *(lead_column for _, lead_column in CRITERIA)]))
+    anchors = F.array(*[
+        F.struct(F.lit(i).alias("rule"), (F.col(CRITERIA[i][1]) if i >= 0 else F.lit("")).alias("value"))
+        for i in rules
+    ])
+    return (
+        leads.where(is_eligible())
+        .select(*needed, F.explode(anchors).alias("_a"))
+        .select(*needed, F.col("_a.rule").alias("a_rule"), F.col("_a.value").alias("a_value"))
+        .where(F.col("a_value").isNotNull())
+    )
+
+
 def plan_matches(
     leads: DataFrame,
     plans: DataFrame,
@@ -101,17 +119,7 @@ def plan_matches(
     lead_columns = list(dict.fromkeys(lead_columns))
     if n_plans == 0:
         return leads.limit(0).select(F.lit(None).cast("string").alias("downplancode"), *lead_columns)
-    needed = list(dict.fromkeys(lead_columns + [lc for _, lc in CRITERIA]))
-    anchors = F.array(*[
-        F.struct(F.lit(i).alias("rule"), (F.col(CRITERIA[i][1]) if i >= 0 else F.lit("")).alias("value"))
-        for i in rules
-    ])
-    expanded = (
-        leads.where(is_eligible())
-        .select(*needed, F.explode(anchors).alias("_a"))
-        .select(*needed, F.col("_a.rule").alias("a_rule"), F.col("_a.value").alias("a_value"))
-        .where(F.col("a_value").isNotNull())
-    )
+    expanded = leads_by_anchor(leads, rules, lead_columns)
     side = F.broadcast(anchored) if n_plans <= max_broadcast_plans else anchored
     joined = expanded.join(
         side,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlake.functions.phones import phone_number
+from leadlake.functions.phones import phone_number, with_an_open_digit, without_a_digit
 from leadlake.operators.staging import STAGING_PREFIX
 
 
@@ -172,3 +172,23 @@ def upload_outcomes(uploads: DataFrame, lines: DataFrame, leads: DataFrame) -> D
     first = first.join(known, "number", "left").select("at.*", F.coalesce("known", F.lit("new")).alias("first_outcome"))
     outcome = F.when(F.col("number").isNull(), "no_phone").otherwise(F.coalesce("first_outcome", F.lit("repeated")))
     return rows.join(first, ["guidenum", "line_no"], "left").withColumn("outcome", outcome).drop("first_outcome")
+
+
+def mistyped_phones(outcomes: DataFrame, leads: DataFrame) -> DataFrame:
+    """New numbers of uploaded lines that become a pool lead's number by changing, adding or removing one digit.
+
+    One row per line and such number, with how many leads have it. Lines and known numbers meet in what remains of
+    them when one digit is left open or left out. Few numbers remain alike, so no key is shared by many rows.
+    """
+    known = leads.groupBy(phone_number(F.col("phone")).alias("known_number")).agg(F.count(F.lit(1)).alias("n_leads"))
+    known = known.where(F.col("known_number").isNotNull())
+    new = outcomes.where(F.col("outcome") == "new").select("guidenum", "line_no", "number")
+
+    def keys(number: str, same_as_shorter: str, same_as_longer: str):
+        """What a number is found by; the letters say which side lacks a digit."""
+        shorter = F.transform(without_a_digit(F.col(number)), lambda n: F.concat(F.lit(same_as_shorter), n))
+        whole = F.array(F.concat(F.lit(same_as_longer), number))
+        return F.explode(F.concat(with_an_open_digit(F.col(number)), shorter, whole)).alias("key")
+
+    pairs = new.select("*", keys("number", "a", "b")).join(known.select("*", keys("known_number", "b", "a")), "key")
+    return pairs.where(F.col("number") != F.col("known_number")).select("guidenum", "line_no", "number", "known_number", "n_leads")
