@@ -22,6 +22,7 @@ from leadlake.plans import assignments as G
 from leadlake.plans import audience as A
 from leadlake.plans import contacts as C
 from leadlake.plans import dispatch as D
+from leadlake.plans import fair_dispatch as E
 from leadlake.plans import history as H
 from leadlake.plans import log_health as K
 from leadlake.plans import messages as L
@@ -578,6 +579,14 @@ def plan_dispatch_capped(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return D.plan_dispatch_capped(_leads(spark, tables_dir), _plans(spark, tables_dir), as_of)
 
 
+def plan_dispatch_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand the pool out to all plans; the pool is also written anew with these leads marked as dispatched."""
+    leads = _leads(spark, tables_dir)
+    given = written(E.dispatch_assignments(leads, _plans(spark, tables_dir)), "dispatch-assignments")
+    written(E.dispatched_pool(leads, given), "dispatched-pool")
+    return given
+
+
 def _latest_arrival_date(spark: SparkSession, tables_dir: str):
     return _log(spark, tables_dir).agg(F.to_date(F.max("msg_ts")).alias("d")).collect()[0].d
 
