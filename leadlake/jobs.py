@@ -35,6 +35,7 @@ from leadlake.session import apply_settings, new_work_dir, spread
 from leadlake.sources.tables import read_table, table_path, written
 from leadlake.sources.topics import topic_messages, topic_source
 from leadlake.streaming import arrivals as S
+from leadlake.streaming import audience_days as W
 from leadlake.streaming import ingest as I
 from leadlake.streaming import sessions as N
 from leadlake.streaming.keyed_table import compact, stored_versions
@@ -444,6 +445,16 @@ def stream_arrivals_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
     return S.read_arrivals(spark, f"{work}/result")
 
 
+def plan_audience_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep every plan's audience current over the sales-lead messages as a stream; return its days."""
+    work = new_work_dir(spark, "audience-days")
+    tables = _leads(spark, tables_dir), _t(spark, tables_dir, "xiaoshou_base"), _plans(spark, tables_dir)
+    stream = topic_source(spark, "xiaoshou", path=table_path(tables_dir, "lead_messages"), options={"maxFilesPerTrigger": "200"})
+    query = W.start_audience_days(stream, *tables, f"{work}/result", f"{work}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return W.read_audience_days(spark, f"{work}/result", *tables)
+
+
 def feed_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 60) -> DataFrame:
     """Run the session monitor over the log as a stream; return its final sessions."""
     work = new_work_dir(spark, "sessions")

@@ -79,19 +79,19 @@ def contact_master(leads: DataFrame, sales_base: DataFrame, messages: DataFrame)
     )
 
 
-def refreshed_pool(leads: DataFrame, sales: DataFrame) -> DataFrame:
-    """The lead pool with the current sales leads fed in; refreshing it again changes nothing.
-
-    A lead known to both takes phone, office, list type, province and city from its sales lead.
-    A new lead may be dispatched unless its phone number belongs to a blacklisted lead.
-    """
+def blacklisted_numbers(leads: DataFrame) -> DataFrame:
+    """``number, black``: the phone numbers of blacklisted pool leads, each once."""
     black = leads.where(F.col("isblack") == "Y").select(phone_number(F.col("phone")).alias("number"))
-    black = black.where(F.col("number").isNotNull()).distinct().withColumn("black", F.lit("Y"))
-    taken = [F.col(field).alias(f"new_{column}") for column, field in POOL_FROM_SALES.items()]
-    new = sales.select("id", *taken, phone_number(F.col("shoujihaoma")).alias("number"), F.lit(True).alias("sold"))
-    new = new.join(black, "number", "left")
-    both = leads.select(*LEAD_COLUMNS, F.lit(True).alias("known")).join(new, "id", "full")
+    return black.where(F.col("number").isNotNull()).distinct().withColumn("black", F.lit("Y"))
+
 
+def refreshed_leads(rows: DataFrame, black: DataFrame) -> tuple[DataFrame, list]:
+    """Rows that pair a pool lead with a sales lead, and the pool columns that result from the two.
+
+    ``rows`` hold the pool columns and ``known`` (true if the pool has the lead), the sales lead's values as ``new_`` columns
+    and ``sold`` (true if there is one).
+    """
+    rows = rows.withColumn("number", phone_number(F.col("new_phone"))).join(black, "number", "left")
     at_first = {
         "isblack": F.coalesce("black", F.lit("N")),
         "isptninput": F.lit("N"),
@@ -106,7 +106,20 @@ def refreshed_pool(leads: DataFrame, sales: DataFrame) -> DataFrame:
             return F.when(F.col("known"), F.col(column)).otherwise(at_first[column])
         return F.col(column)
 
-    return both.select(*[value(c).alias(c) for c in LEAD_COLUMNS])
+    return rows, [value(c).alias(c) for c in LEAD_COLUMNS]
+
+
+def refreshed_pool(leads: DataFrame, sales: DataFrame) -> DataFrame:
+    """The lead pool with the current sales leads fed in; refreshing it again changes nothing.
+
+    A lead known to both takes phone, office, list type, province and city from its sales lead.
+    A new lead may be dispatched unless its phone number belongs to a blacklisted lead.
+    """
+    taken = [F.col(field).alias(f"new_{column}") for column, field in POOL_FROM_SALES.items()]
+    new = sales.select("id", *taken, F.lit(True).alias("sold"))
+    both = leads.select(*LEAD_COLUMNS, F.lit(True).alias("known")).join(new, "id", "full")
+    rows, columns = refreshed_leads(both, blacklisted_numbers(leads))
+    return rows.select(*columns)
 
 
 def corrected_sales_leads(sales: DataFrame, corrections: DataFrame) -> DataFrame:
