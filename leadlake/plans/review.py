@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,14 @@ def _active_rules() -> Column:
     return F.filter(F.array(*rules), lambda rule: rule["value"].isNotNull())
 
 
-def _failed_cells() -> Column:
-    """The plan cells (prefixed ``p_``) that a joined lead fails."""
-
-    def fails(cell: str) -> Column:
-        met = F.lit(True)
-        for plan_column, lead_column in CRITERIA:
-            if plan_column == cell:
-                met = met & F.col(f"p_{cell}").eqNullSafe(F.col(lead_column))
-        return F.when(F.col(f"p_{cell}").isNotNull() & ~met, F.lit(cell))
-
-    return F.array_compact(F.array(*[fails(cell) for cell in CRITERIA_CELLS]))
+def _first_failed(cells) -> Column:
+    """The first of the plan cells (prefixed ``p_``) that a joined lead fails, or null."""
+    first = F
+    for cell in cells:
+        wanted = F.col(f"p_{cell}")
+        failed = reduce(lambda a, b: a | b, [~wanted.eqNullSafe(F.col(column)) for c, column in CRITERIA if c == cell])
+        first = first.when(wanted.isNotNull() & failed, F.lit(cell))
+    return first
 
 
 def plan_criterion_costs(leads: DataFrame, plans: DataFrame, max_broadcast_plans: int = MAX_BROADCAST_PLANS) -> DataFrame:
@@ -57,8 +56,9 @@ def plan_criterion_costs(leads: DataFrame, plans: DataFrame, max_broadcast_plans
     joined = expanded.join(side, (F.col("a_rule") == F.col("rule")) & (F.col("a_value") == F.col("value")))
     by_rule = F.array(*[F.col(lead_column) for _, lead_column in CRITERIA])
     met_first = F.col("first_value").eqNullSafe(F.get(by_rule, F.col("first_rule")))
-    near = joined.where((F.col("nth") == 0) | ~met_first).withColumn("failed", _failed_cells()).where(F.size("failed") <= 1)
-    counts = near.groupBy("downplancode", F.get("failed", 0).alias("criterion")).agg(F.count(F.lit(1)).alias("n"))
+    # The first and the last cell that a lead fails are the same one if it fails one at most.
+    near = joined.where(((F.col("nth") == 0) | ~met_first) & _first_failed(CRITERIA_CELLS).eqNullSafe(_first_failed(reversed(CRITERIA_CELLS))))
+    counts = near.groupBy("downplancode", _first_failed(CRITERIA_CELLS).alias("criterion")).agg(F.count(F.lit(1)).alias("n"))
     # At most one row per plan and criterion, read three times.
     counts = written(counts, "criterion-costs")
 

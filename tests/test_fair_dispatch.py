@@ -32,15 +32,15 @@ def check(given, fits, limits):
     assert set(given) <= set(fits)
 
 
-@pytest.mark.parametrize("folder, block_sets", [("odd", 100_000), ("sf0.01", 100_000), ("sf0.01", 40)])
-def test_assignments_are_fair(spark, folder, block_sets):
+@pytest.mark.parametrize("folder, task_sets", [("odd", 50_000), ("sf0.01", 50_000), ("sf0.01", 300)])
+def test_assignments_are_fair(spark, folder, task_sets):
     d = data_dir(folder)
     fits = defaultdict(set)
     for r in jobs.all_plan_audience_leads(spark, d).collect():
         fits[r.id].add(r.downplancode)
     limits = {r["downplancode"]: limit(r["downcount"]) for r in pq.read_table(f"{d}/dp_down_plan.parquet").to_pylist()}
     leads, plans = jobs._leads(spark, d), jobs._plans(spark, d)
-    rows = E.dispatch_assignments(leads, plans, block_sets).collect()
+    rows = E.dispatch_assignments(leads, plans, task_sets).collect()
     given = {r.id: r.downplancode for r in rows}
     assert len(given) == len(rows) > 0
     check(given, fits, limits)
