@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.llm.tables import saved
+
 #: Marks a word as a name; no text keeps this character otherwise.
 _NAME = "\x02"
 #: Marks a capitalised word that opens a sentence or line, and so may be a name.
@@ -179,7 +181,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least:
 
     key = F.xxhash64("doc_id", "text").alias("doc_key")
     found = _windows(docs.select("doc_id", key, template_words("text").alias("words")), n, short)
-    found = found.drop("length").join(items, "window")
+    # Few windows match, and they are read twice; written, they spare the documents a second reading.
+    found = saved(found.drop("length").join(items, "window"), "matching-windows")
     sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window")
     # Windows with placeholders need the words behind them, which only their documents are asked for.
     open_ = found.filter("pattern is not null").groupBy("doc_key").agg(
