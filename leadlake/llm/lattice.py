@@ -287,9 +287,12 @@ def text_log_probabilities(
         counts = answers["n"].to_numpy()
         logs = answers["logs"].combine_chunks().flatten().to_numpy().reshape(-1, n_groups).astype(float)
         base = np.log10((np.append(counts, ends) + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        sums = []
-        for _, words, document, n in _block_words(rows):
-            which = pc.index_in(words.dictionary, value_set=known).to_numpy()[words.indices.to_numpy()]
+        sums, parts = [], list(_block_words(rows))
+        # All parts' words are looked up at once, as each look-up first hashes the whole block's answers.
+        asked = pa.concat_arrays([words.dictionary for _, words, _, _ in parts]) if parts else known[:0]
+        places = np.split(pc.index_in(asked, value_set=known).to_numpy(), np.cumsum([len(words.dictionary) for _, words, _, _ in parts]))
+        for (_, words, document, n), place in zip(parts, places, strict=False):
+            which = place[words.indices.to_numpy()]
             columns = (np.ones(len(which)), counts[which] > 0, base[which], *logs[which].T)
             sums.append(np.column_stack([np.bincount(document, x, n) for x in columns]))
         sums = np.concatenate([*sums, np.zeros((0, 3 + n_groups))])
