@@ -114,6 +114,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     cover = cover_for(length)
     name_length = length - cover[0] + 1
     n_blocks = count_blocks(docs)
+    # With this many ranges or more, 7 bytes tell any two 64-bit hashes of a range apart.
+    n_ranges = max(n_blocks, 256)
     order = [("doc_id", "ascending"), ("text", "ascending")]
     copies, rest = _split_copies(docs, length)
     blocks = rest.select("doc_id", "text", "copied", block_of(n_blocks, "doc_id", F.xxhash64("text")).alias("block"))
@@ -145,14 +147,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield first, last, data, places, starts, window_hashes(data, starts, length)
 
     def send_names(rows: pa.Table) -> pa.Table:
-        return pack(rows["block"][0].as_py(), names(twice(rows)), n_blocks, width=5)
+        return pack(rows["block"][0].as_py(), names(twice(rows)), n_ranges, width=5)
 
     def send_strings(rows: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(rows):
-            return pack(0, np.zeros(0, np.uint64), n_blocks)
+            return pack(0, np.zeros(0, np.uint64), n_ranges, width=7)
         rows = twice(rows)
         strings = [part[-1] for part in open_strings(rows, totals)]
-        return pack(rows["block"][0].as_py(), np.concatenate(strings), n_blocks)
+        return pack(rows["block"][0].as_py(), np.concatenate(strings), n_ranges, width=7)
 
     def cut(rows: pa.Table, totals: pa.Table) -> pa.Table:
         rows = rows.sort_by(order)
