@@ -206,7 +206,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, width:
                 rank = np.arange(len(node)) - np.searchsorted(node, node)
                 table = np.full((len(ids), int(rank.max()) + 1 if len(rank) else 1), -1)
                 table[node, rank] = near
-                found, scores = greedy_search(matrix, table, wanted, width)
+                found, _ = greedy_search(matrix, table, wanted, width)
+                # Scored again in one way, equal vectors have equal scores, and their ids decide.
+                scores = np.array([(matrix[places] * query).sum(axis=1) for places, query in zip(found, wanted, strict=True)])
                 found_ids = ids[found]
                 scores = np.where(found_ids == query_ids[:, None], -np.inf, scores)
                 best = np.lexsort((found_ids, -scores), axis=1)[:, :k]
