@@ -567,7 +567,7 @@ def pool_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xiaoshou_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current sales leads with the contact corrections applied."""
-    corrections = R.final_table(_log(spark, tables_dir), "xiuzheng")
+    corrections = R.final_table_with_envelope(_log(spark, tables_dir), "xiuzheng")
     return C.corrected_sales_leads(_sales_leads(spark, tables_dir), corrections)
 
 

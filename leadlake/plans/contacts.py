@@ -125,13 +125,14 @@ def refreshed_pool(leads: DataFrame, sales: DataFrame) -> DataFrame:
 def corrected_sales_leads(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """The current sales leads with the current contact corrections applied, and ``corrected_by``.
 
-    A correction with a lead's id replaces the lead's name and phone. Without one, the correction with
-    the greatest id among those of the lead's phone number does (``phone``). Nulls replace nothing.
+    A correction with a lead's id replaces the lead's name and phone. Without one, the correction that arrived
+    last among those of the lead's phone number does (``phone``). Nulls replace nothing.  ``corrections`` carry the
+    arrival of their messages.
     """
     change = F.struct("xingming", "shoujihaoma")
     by_id = corrections.select("id", change.alias("of_id"))
     numbered = corrections.withColumn("number", phone_number(F.col("shoujihaoma"))).where(F.col("number").isNotNull())
-    by_phone = numbered.groupBy("number").agg(F.max_by(change, "id").alias("of_phone"))
+    by_phone = numbered.groupBy("number").agg(F.max_by(change, F.struct(*ARRIVAL_ORDER)).alias("of_phone"))
     rows = sales.withColumn("number", phone_number(F.col("shoujihaoma")))
     rows = rows.join(by_phone, "number", "left").join(by_id, "id", "left")
     found = F.coalesce("of_id", "of_phone")

@@ -96,13 +96,19 @@ DIGITS = r"\A[0-9]+\z"
 
 
 def celue_monthly_dispatch(celue: DataFrame) -> DataFrame:
-    """Current strategies per campaign month and province: count, summed quantity, unparsed quantities."""
-    parsed = F.col("xiafaliang").rlike(DIGITS)
-    qty = F.when(parsed, F.col("xiafaliang").try_cast("decimal(38,0)"))
+    """Current strategies per campaign month and province: count, summed quantity, unparsed quantities.
+
+    The sum is null where it is too large for 64 bits.
+    """
+    parsed = F.coalesce(F.col("xiafaliang").rlike(DIGITS), F.lit(False))
+    # 28 digits leave room to add up any number of rows; longer quantities are far beyond 64 bits.
+    quantity = F.when(parsed, F.ltrim("xiafaliang", F.lit("0")))
+    fits = F.length(quantity) <= 28
+    total = F.coalesce(F.sum(F.when(fits, F.concat(F.lit("0"), quantity).cast("decimal(28,0)"))), F.lit(0))
     return celue.groupBy("huodongyue", "xiafasheng").agg(
         F.count(F.lit(1)).alias("n_strategies"),
-        F.coalesce(F.sum(qty), F.lit(0)).cast("bigint").alias("total_quantity"),
-        F.count_if(~F.coalesce(parsed, F.lit(False))).alias("n_unparsed"),
+        F.when(F.coalesce(F.bool_and(fits), F.lit(True)), total.try_cast("bigint")).alias("total_quantity"),
+        F.count_if(~parsed).alias("n_unparsed"),
     )
 
 

@@ -16,6 +16,7 @@ resumes without loss, and the keyed tables make a replayed slice harmless.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,6 @@ from leadlake.operators.messages import checked
 from leadlake.schemas import ARRIVAL_ORDER, ENVELOPE_SCHEMA, MESSAGE_ID, TOPIC_FIELDS
 from leadlake.session import apply_settings, committed_dirs, list_dirs, make_dir, spread
 from leadlake.streaming.keyed_table import (
-    batch_folder,
     compact,
     read_keyed_table,
     read_table_with_envelope,
@@ -51,6 +51,11 @@ def quarantine_folder(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/_quarantine"
 
 
+def batch_folder(root: str, writer: str, batch_id: int) -> str:
+    """Where the rejects of one batch of one writer are stored."""
+    return f"{root}/{writer}-{batch_id:012d}"
+
+
 def decoded_rows(checked_batch: DataFrame, topic: str) -> DataFrame:
     """The valid messages of one topic as envelope plus record fields."""
     fields = TOPIC_FIELDS[topic]
@@ -99,10 +104,15 @@ def batch_writer(
                 invalid.select(*MESSAGE_ID, "msg_ts", "value", "error").write.mode("overwrite").parquet(
                     batch_folder(quarantine_folder(table_root), writer, batch_id)
                 )
-            for t in topics:
+
+            def write_topic(t: str) -> None:
                 write_delta(decoded_rows(c, t), table_folder(table_root, t), writer, batch_id, key)
                 if (batch_id + 1) % compact_every == 0:
                     compact(batch.sparkSession, table_folder(table_root, t), TOPIC_FIELDS[t], key)
+
+            # The tables are written side by side; they share the checked batch.
+            with ThreadPoolExecutor(len(topics)) as pool:
+                list(pool.map(write_topic, topics))
         finally:
             c.unpersist()
 

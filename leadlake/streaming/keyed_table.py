@@ -2,8 +2,7 @@
 
 Parquet cannot update rows in place, and rewriting a whole table every five
 seconds would cost the table each time.  Instead each micro-batch writes one
-delta - its latest row per key - into ``<table>/deltas/<writer>-<batch>``, and
-the table is defined as the latest row per key over all deltas, by the
+delta - its latest row per key - under ``<table>/deltas``, and the table is defined as the latest row per key over all deltas, by the
 arrival order of the message each row came from.  Because the winner is
 decided by arrival order rather than by write order:
 
@@ -14,8 +13,10 @@ decided by arrival order rather than by write order:
 The writer is the stream's checkpoint. A new checkpoint counts its batches from
 zero again, but as another writer it never overwrites what an earlier one stored.
 
-``compact`` folds the deltas into a snapshot at a new path and records which
-ones it folded; reads then take the snapshot and all other deltas. Deltas and
+``compact`` folds the deltas into a snapshot at a new path and records the last
+batch of each writer that it folded; reads then take the snapshot and all later deltas.
+Deltas lie in one folder per thousand batches of a writer, and folders that are folded whole are
+not looked into again, so a read costs the same however long the table has been kept. Deltas and
 snapshots count only once their write was finished.
 """
 
@@ -37,40 +38,51 @@ ENVELOPE_TYPES = {
 }
 
 
+DELTAS_IN_FOLDER = 1000
+FOLDED_SCHEMA = "writer string, last_batch long"
+
+
 def stored_schema(fields) -> T.StructType:
     """Schema of the rows of a delta or snapshot: the arrival envelope, then the record."""
     envelope = [T.StructField(n, t, True) for n, t in ENVELOPE_TYPES.items()]
     return T.StructType(envelope + [T.StructField(f, T.StringType(), True) for f in fields])
 
 
-def batch_folder(root: str, writer: str, batch_id: int) -> str:
-    """Where one batch of one writer is stored."""
-    return f"{root}/{writer}-{batch_id:012d}"
+def _delta(writer: str, batch_id: int) -> str:
+    """The place of a batch's delta under the table's ``deltas``."""
+    return f"{writer}-{batch_id // DELTAS_IN_FOLDER:012d}/{batch_id % DELTAS_IN_FOLDER:03d}"
 
 
 def write_delta(rows: DataFrame, table_path: str, writer: str, batch_id: int, key: str = "id") -> None:
     """Write one batch's latest row per key as the batch's delta (replaces the same writer's replayed one)."""
     fields = [c for c in rows.columns if c not in ENVELOPE_TYPES]
     latest = latest_per_key(rows, key, ARRIVAL_ORDER, list(ENVELOPE_TYPES) + [f for f in fields if f != key])
-    folder = batch_folder(f"{table_path}/deltas", writer, batch_id)
+    folder = f"{table_path}/deltas/{_delta(writer, batch_id)}"
     latest.select(*ENVELOPE_TYPES, *fields).write.mode("overwrite").parquet(folder)
 
 
-def _stored(spark: SparkSession, table_path: str) -> tuple[str | None, set[str], list[str]]:
-    """The newest finished snapshot, the deltas that it folded, and the finished deltas that it did not."""
+def _stored(spark: SparkSession, table_path: str) -> tuple[str | None, dict[str, int], list[tuple[str, int]]]:
+    """The newest finished snapshot, each writer's last batch in it, and the finished batches that it does not hold."""
     snapshots = f"{table_path}/snapshots"
     finished = committed_dirs(spark, snapshots, "folded/_SUCCESS")
-    snapshot, folded = None, set()
+    snapshot, folded = None, {}
     if finished:
         snapshot = f"{snapshots}/{max(finished)}"
-        folded = {r.delta for r in spark.read.schema("delta string").parquet(f"{snapshot}/folded").collect()}
-    return snapshot, folded, [d for d in committed_dirs(spark, f"{table_path}/deltas") if d not in folded]
+        folded = dict(spark.read.schema(FOLDED_SCHEMA).parquet(f"{snapshot}/folded").collect())
+    later = []
+    for folder in list_dirs(spark, f"{table_path}/deltas"):
+        writer, number = folder.rsplit("-", 1)
+        first, last = int(number) * DELTAS_IN_FOLDER, folded.get(writer, -1)
+        if last < first + DELTAS_IN_FOLDER - 1:
+            batches = (first + int(name) for name in committed_dirs(spark, f"{table_path}/deltas/{folder}"))
+            later += [(writer, batch) for batch in batches if batch > last]
+    return snapshot, folded, later
 
 
 def _read_stored(spark: SparkSession, table_path: str, fields, snapshot: str | None, deltas) -> DataFrame:
     schema = stored_schema(fields)
     parts = [f"{snapshot}/rows"] if snapshot else []
-    parts += [f"{table_path}/deltas/{d}" for d in deltas]
+    parts += [f"{table_path}/deltas/{_delta(*d)}" for d in deltas]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)
@@ -106,7 +118,7 @@ def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> st
     """Fold the table into a snapshot at a new path; returns the newest snapshot's path.
 
     The snapshot carries the envelope so other deltas still compare by
-    arrival order.  The list of folded deltas is written last and finishes it: an interrupted
+    arrival order.  The list of folded batches is written last and finishes it: an interrupted
     compaction leaves a folder that no read uses, and the next one starts anew.
     Older deltas and snapshots are left in place.
     """
@@ -118,6 +130,7 @@ def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> st
     taken = [int(name.split("-")[0]) for name in list_dirs(spark, f"{table_path}/snapshots")]
     path = f"{table_path}/snapshots/{max(taken, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
     _latest(_read_stored(spark, table_path, fields, snapshot, deltas), fields, key).write.parquet(f"{path}/rows")
-    names = spark.createDataFrame([(d,) for d in sorted(folded | set(deltas))], "delta string")
-    names.coalesce(1).write.parquet(f"{path}/folded")
+    # A writer's batches are stored one after the other, so the last one tells which are folded.
+    last = folded | dict(sorted(deltas))
+    spark.createDataFrame(list(last.items()), FOLDED_SCHEMA).coalesce(1).write.parquet(f"{path}/folded")
     return path

@@ -1,36 +1,61 @@
-"""Daily plan audiences from the stream against the pool refreshed anew for every midnight."""
+"""Daily plan audiences from the stream against a pool refreshed anew for every midnight."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
+from functools import lru_cache
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leadlake import jobs
-from leadlake.plans import audience as A
+from leadlake.functions.criteria import CRITERIA
 from leadlake.plans import contacts as C
-from leadlake.plans import records as R
-from leadlake.schemas import ENVELOPE_SCHEMA
+from leadlake.schemas import ENVELOPE_SCHEMA, LEAD_COLUMNS
 from leadlake.streaming import audience_days as W
+from tests.brute import decoded, read_log
 from tests.conftest import data_dir, norm_rows, spark_rows
+from tests.test_contacts import number
 
+FREE = {"isblack": "N", "isptninput": "N", "string1": "N", "downstate": "0", "zyoutdate": None}
 
-def expected_days(spark, folder, log):
-    """The laws of the report, from one whole refresh of the pool per midnight."""
-    leads, plans = jobs._leads(spark, folder), jobs._plans(spark, folder)
-    base = jobs._t(spark, folder, "xiaoshou_base")
-    log = log.where("topic = 'xiaoshou'").persist()
-    first, last = log.agg(F.min(F.to_date("msg_ts")), F.max(F.to_date("msg_ts"))).first()
-    rows, before = [], None
-    for i in range((last - first).days + 2):
-        midnight = datetime.combine(first + timedelta(i), datetime.min.time(), timezone.utc)
-        sales = R.keyed_upsert_xiaoshou(base, log.where(F.col("msg_ts") < F.lit(midnight)))
-        matches = A.all_plan_audience_leads(C.refreshed_pool(leads, sales), plans).collect()
-        now = {r.downplancode: set() for r in plans.collect()}
-        for r in matches:
-            now[r.downplancode].add(r.id)
-        if before is not None:
-            day = first + timedelta(i - 1)
-            rows += [(p, day, len(ids), len(ids - before[p]), len(before[p] - ids)) for p, ids in now.items()]
+
+def expected_days(folder):
+    pool, base, plans = (
+        pq.read_table(f"{folder}/{t}.parquet").to_pylist() for t in ("dp_list_cust", "xiaoshou_base", "dp_down_plan")
+    )
+    black = {number(r["phone"]) for r in pool if r["isblack"] == "Y"} - {None}
+    log = read_log(folder)
+    arrivals = sorted(((ts, part, offset), r) for (part, offset), (ts, r) in decoded(log, "xiaoshou").items())
+    days = [r["msg_ts"].date() for r in log if r["topic"] == "xiaoshou"]
+
+    @lru_cache(maxsize=None)
+    def audience(values):
+        lead = dict(zip(LEAD_COLUMNS, values, strict=True))
+        if any(lead[c] != v for c, v in FREE.items()):
+            return frozenset()
+        return frozenset(p["downplancode"] for p in plans if all(p[c] is None or p[c] == lead[column] for c, column in CRITERIA))
+
+    def audiences(day):
+        """Each plan's leads at the start of a day."""
+        leads = {r["id"]: {c: r[c] for c in LEAD_COLUMNS} for r in pool}
+        sales = {r["id"]: r for r in base} | {r["id"]: r for (ts, *_), r in arrivals if ts.date() < day}
+        for key, r in sales.items():
+            new = dict.fromkeys(LEAD_COLUMNS) | {
+                "id": key, "isptninput": "N", "string1": "N", "downstate": "0",
+                "isblack": "Y" if number(r["shoujihaoma"]) in black else "N",
+            }
+            leads[key] = leads.get(key, new) | {c: r[f] for c, f in C.POOL_FROM_SALES.items()}
+        found = {p["downplancode"]: set() for p in plans}
+        for key, lead in leads.items():
+            for plan in audience(tuple(lead.values())):
+                found[plan].add(key)
+        return found
+
+    rows, before = [], audiences(min(days))
+    for i in range((max(days) - min(days)).days + 1):
+        day = min(days) + timedelta(i)
+        now = audiences(day + timedelta(1))
+        rows += [(p, day, len(ids), len(ids - before[p]), len(before[p] - ids)) for p, ids in now.items()]
         before = now
     return norm_rows(rows)
 
@@ -41,7 +66,7 @@ def test_plan_audience_daily(spark, folder):
     assert got.columns == ["downplancode", "day", "n_leads", "n_joined", "n_left"]
     rows = spark_rows(got)
     assert any(r[3] for r in rows) and any(r[4] for r in rows)
-    assert rows == expected_days(spark, data_dir(folder), jobs._log(spark, data_dir(folder)))
+    assert rows == expected_days(data_dir(folder))
 
 
 def test_slices_replays_and_late_messages(spark, tmp_path):
@@ -55,4 +80,4 @@ def test_slices_replays_and_late_messages(spark, tmp_path):
         if part != 0:
             stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(str(tmp_path / "log"))
             W.start_audience_days(stream, *tables, result, checkpoint, {"availableNow": True}).awaitTermination()
-    assert spark_rows(W.read_audience_days(spark, result, *tables)) == expected_days(spark, folder, log)
+    assert spark_rows(W.read_audience_days(spark, result, *tables)) == expected_days(folder)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake import jobs
 from leadlake.plans import contacts as C
@@ -116,5 +117,8 @@ def test_corrections_by_id_and_by_phone(spark):
     corrections = frame("xiuzheng", [
         {"id": "1", "xingming": "A"}, {"id": "8", "xingming": "x", "shoujihaoma": "20"}, {"id": "9", "xingming": "B", "shoujihaoma": "20"},
     ])
+    # The correction with id 9 has the greater id, but 8 arrived after it.
+    arrival = F.when(F.col("id") == "8", 2).otherwise(1)
+    corrections = corrections.select("*", arrival.alias("msg_ts"), F.lit(0).alias("msg_partition"), F.lit(0).alias("msg_offset"))
     got = {r.id: (r.xingming, r.shoujihaoma, r.corrected_by) for r in C.corrected_sales_leads(sales, corrections).collect()}
-    assert got == {"1": ("A", "10", "id"), "2": ("B", "20", "phone"), "3": (None, None, None)}
+    assert got == {"1": ("A", "10", "id"), "2": ("x", "20", "phone"), "3": (None, None, None)}

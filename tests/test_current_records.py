@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlake import jobs
 from leadlake.plans import audience as A
+from leadlake.plans import records as R
 from leadlake.plans import uploads as U
 from leadlake.schemas import LEAD_COLUMNS, PLAN_COLUMNS, TOPICS
 from tests.brute import contract_error, distinct_messages, final_table, read_log
@@ -111,3 +112,12 @@ def test_one_upload_batch(spark):
         number = every.agg(F.min("guidenum")).first()[0]
         expected = {tuple(r) for r in every.where(F.col("guidenum") == number).collect()}
         assert {tuple(r) for r in job(spark, d, guidenum=number).collect()} == expected
+
+
+def test_quantities_of_any_length(spark):
+    quantities = {"a": ["7", "0" * 40 + "5", " 4", None], "b": ["9" * 20], "c": ["9" * 40, "1"], "d": ["x"], "e": ["9" * 18] * 3}
+    rows = [(month, None, q) for month, texts in quantities.items() for q in texts]
+    got = R.celue_monthly_dispatch(spark.createDataFrame(rows, "huodongyue string, xiafasheng string, xiafaliang string"))
+    assert {r.huodongyue: tuple(r)[2:] for r in got.collect()} == {
+        "a": (4, 12, 2), "b": (1, None, 0), "c": (2, None, 0), "d": (1, 0, 1), "e": (3, 3 * (10**18 - 1), 0),
+    }

@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,8 @@ from leadlake.schemas import TOPIC_FIELDS, TOPICS
 from leadlake.sources.topics import topic_source
 from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
-from leadlake.streaming.keyed_table import compact
+from leadlake.streaming import keyed_table
+from leadlake.streaming.keyed_table import compact, write_delta
 from tests.brute import contract_error, distinct_messages, final_table, read_log
 from tests.conftest import data_dir
 
@@ -188,3 +190,23 @@ def test_an_unfinished_snapshot_is_ignored_and_made_anew(spark, tmp_path):
     assert _table(spark, root, "xiuzheng") == expected
     shutil.rmtree(f"{folder}/deltas")
     assert _table(spark, root, "xiuzheng") == expected
+
+
+def test_reads_look_for_later_deltas_only(spark, tmp_path, monkeypatch):
+    """Many batches of one writer, folded twice on the way: folders that were folded whole are not listed again."""
+    monkeypatch.setattr(keyed_table, "DELTAS_IN_FOLDER", 4)
+    table, schema = str(tmp_path / "table"), keyed_table.stored_schema(["id", "name"])
+    listed, committed = [], keyed_table.committed_dirs
+    monkeypatch.setattr(keyed_table, "committed_dirs", lambda s, path, *a: listed.append(path) or committed(s, path, *a))
+    start = datetime(2026, 11, 2)
+    for batch in range(11):
+        rows = [(0, batch, start + timedelta(seconds=batch), str(key), f"{key} in {batch}") for key in (batch % 3, 9)]
+        write_delta(spark.createDataFrame(rows, schema), table, "writer", batch)
+        if batch in (5, 8):
+            compact(spark, table, ["id", "name"])
+    listed.clear()
+    snapshot, folded, later = keyed_table._stored(spark, table)
+    assert (folded, sorted(later)) == ({"writer": 8}, [("writer", 9), ("writer", 10)])
+    assert [p for p in listed if "/deltas/" in p] == [f"{table}/deltas/writer-{2:012d}"]
+    names = {r.id: r.name for r in keyed_table.read_keyed_table(spark, table, ["id", "name"]).collect()}
+    assert names == {"0": "0 in 9", "1": "1 in 10", "2": "2 in 8", "9": "9 in 10"}
