@@ -22,6 +22,7 @@ from leadlake.plans import assignments as G
 from leadlake.plans import audience as A
 from leadlake.plans import contacts as C
 from leadlake.plans import dispatch as D
+from leadlake.plans import draft_audience as Q
 from leadlake.plans import fair_dispatch as E
 from leadlake.plans import history as H
 from leadlake.plans import log_health as K
@@ -165,6 +166,13 @@ def approx_plan_audience_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return A.approx_plan_audience_counts(_leads(spark, tables_dir), _plans(spark, tables_dir))
 
 
+def draft_plan_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate what every plan would reach, from stored sketches of the criteria's values."""
+    leads = _leads(spark, tables_dir)
+    sketches = written(Q.criterion_sketches(leads), "criterion-sketches")
+    return Q.draft_audiences(sketches, leads, _plans(spark, tables_dir))
+
+
 def approx_distinct_phones_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_distinct_phones_by_city(_leads(spark, tables_dir))
 

@@ -33,6 +33,7 @@ from leadlake.functions.criteria import (
 )
 from leadlake.functions.eligibility import FLAG_VALUES, REASONS, fails, is_eligible
 from leadlake.schemas import LEAD_COLUMNS, PLAN_COLUMNS
+from leadlake.sources.tables import written
 
 # Largest plan table that is broadcast to the lead scan (rows); plans are a
 # few hundred narrow rows, so this leaves ample room.
@@ -310,6 +311,8 @@ def approx_plan_audience_counts(
         estimate.alias("n_leads_est"),
         (above <= F.greatest(rel_error * estimate, F.lit(abs_error))).alias("sure"),
     )
+    # One row per plan, read twice.
+    counted = written(counted, "sampled-audiences")
     unsure = plans.join(counted.where(~F.col("sure")).select("downplancode"), "downplancode", "left_semi")
     exact = plan_audience_counts(leads, unsure).select("downplancode", n.alias("n_leads_est"))
     return counted.where("sure").select("downplancode", "n_leads_est").unionByName(exact)
