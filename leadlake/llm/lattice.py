@@ -248,7 +248,7 @@ def text_log_probabilities(
     for i, row in enumerate(named, 1):
         number = F.when(group == row["name"], i).otherwise(number)
     n_groups = len(shares)
-    block = block_of(count_blocks(docs, block_bytes=8 << 20), "doc_id", F.xxhash64("text")).alias("block")
+    block = block_of(count_blocks(docs, block_bytes=16 << 20), "doc_id", F.xxhash64("text")).alias("block")
     blocks = docs.select("doc_id", "text", learn.cast("double").alias("learn"), number.alias("group"), block)
 
     names = [f"n_{i}" for i in range(n_groups)]
