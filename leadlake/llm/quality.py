@@ -2,8 +2,8 @@
 
 Negatives need no labels: the risk of calling good text bad is measured on trusted positives,
 and the risk of calling bad text good is what unlabelled text shows beyond the share that the
-positives explain. That difference is a risk and so cannot be negative; where a model
-overfits until it is, training steps back (the non-negative unbiased risk estimator).
+positives explain. That difference is a risk and so cannot be negative; training takes no
+step that makes it so (the non-negative unbiased risk estimator).
 
 The features describe a text's form in any language: how much of it is capitals, digits,
 symbols, table bars or exclamations, and how often words repeat.
@@ -11,7 +11,7 @@ symbols, table bars or exclamations, and how often words repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.llm.tables import saved
 from leadlake.llm.texts import find_words, slices, string_bytes, word_hashes
 
 #: Characters counted per word, each group as one feature.
 SYMBOL_GROUPS = ("!", "|", "$%&*#@^~", "<>{}[]\\/=+_", ".", ",;:", "\"'()-?")
 
-#: Most rows of either kind that a model is fitted on.
-SAMPLE_ROWS = 20_000
+N_FEATURES = 7 + len(SYMBOL_GROUPS)
 
 
 class QualityModel(NamedTuple):
@@ -73,93 +73,161 @@ def _shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def text_features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A row of features for each whole text; null counts as empty."""
     data, offsets = string_bytes(texts)
-    rows = [np.zeros((0, 7 + len(SYMBOL_GROUPS)))]
+    rows = [np.zeros((0, N_FEATURES))]
     for first, last in slices(offsets):
         places = offsets[first : last + 1]
         rows.append(_shares(data[places[0] : places[-1]], places - places[0]))
     return np.concatenate(rows)
 
 
-def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, penalty: float = 1e-4
-) -> QualityModel:
-    """Minimise the non-negative risk of a logistic model by gradient descent on all given rows."""
-    both = np.concatenate([positive, unlabelled])
-    mean, scale = both.mean(0), np.maximum(both.std(0), 1e-6)
-    good, other = (np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (positive, unlabelled))
-    weights, first, second = (np.zeros(good.shape[1]) for _ in range(3))
-    for step in range(1, steps + 1):
-        on_good, on_other = good @ weights, other @ weights
-        # The derivative of log(1 + exp(-z)) is sigmoid(z) - 1, and that of log(1 + exp(z)) is sigmoid(z).
-        sure_good, sure_other = (1 / (1 + np.exp(-np.clip(z, -30, 30))) for z in (on_good, on_other))
-        negative_risk = np.logaddexp(0, on_other).mean() - prior * np.logaddexp(0, on_good).mean()
-        slope = other.T @ sure_other / len(other) - prior * good.T @ sure_good / len(good)
-        if negative_risk >= 0:
-            slope += prior * good.T @ (sure_good - 1) / len(good)
-        else:
-            slope = -slope
-        slope[:-1] += penalty * weights[:-1]
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(mean, scale, weights, prior)
-
-
-def _sample(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
-    """The features of the documents that the ``rows`` ids with the smallest hashes name."""
+def document_features(docs: DataFrame) -> DataFrame:
+    """doc_id and the features of every document's whole text, packed as doubles."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = text_features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in features], pa.binary())], ["features"])
+            packed = pa.array([row.tobytes() for row in text_features(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "features"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, features binary")
+
+
+def _unpacked(features: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist())).reshape(-1, N_FEATURES)
+
+
+def _total(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum ``measure`` over all rows: its result for the trusted rows, then that for the unlabelled ones.
+
+    Spark adds up the tasks' results, so the driver gets one number for each place of the result.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(measure(np.zeros((0, N_FEATURES))))))
+        for batch in batches:
+            features, trusted = _unpacked(batch.column("features")), batch.column("trusted").to_numpy(False)
+            total += [measure(features[trusted]), measure(features[~trusted])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "n"])
+
+    sums = rows.mapInArrow(add, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(2 * len(measure(np.zeros((0, N_FEATURES)))))
+    total[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return total.reshape(2, -1)
 
-    ids = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    values = b"".join(sample.mapInArrow(measure, "features binary").toArrow()["features"].to_pylist())
-    return np.frombuffer(values).reshape(-1, 7 + len(SYMBOL_GROUPS))
 
+def _margins(features: np.ndarray, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The standardised features with a constant, and the model's log odds of each row."""
+    x = np.column_stack([(features - model.mean) / model.scale, np.ones(len(features))])
+    return x, np.clip(x @ model.weights, -30, 30)
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Fit a model on at most ``sample_rows`` trusted positives and as many unlabelled documents.
 
-    ``labels`` has doc_id and quality; rows with a null in either are ignored. Positives are the
-    documents labelled 1. The prior is the share of 1 among all labels. Both samples take the documents
-    with the smallest hashes of their ids. Without positives or documents there is no model.
+def _risk_terms(features: np.ndarray, models: list[QualityModel]) -> np.ndarray:
+    """For each model: the number of rows, their loss if called good, its slope, its curvature, and the features' sums."""
+    terms = []
+    for model in models:
+        x, z = _margins(features, model)
+        sure = 1 / (1 + np.exp(-z))
+        curve = (x * (sure * (1 - sure))[:, None]).T @ x
+        terms.append(np.concatenate([[len(x), np.logaddexp(0, z).sum()], x.T @ sure, curve.ravel(), x.sum(0)]))
+    return np.concatenate(terms)
+
+
+def fit_positive_unlabelled(rows: DataFrame, model: QualityModel, rounds: int = 20, penalty: float = 1e-3) -> QualityModel:
+    """Minimise the non-negative risk of a logistic model over all rows with Newton's method.
+
+    ``rows`` has features and trusted; ``model`` gives the prior and the first weights. With the logistic loss,
+    the unbiased risk is convex. Every round reads the rows once and tries several lengths of the next step. It takes
+    the longest of those that lower the risk and leave the part that stands for bad text non-negative.
     """
-    labels = labels.select("doc_id", "quality").dropna()
-    prior = labels.agg(F.avg(F.col("quality").cast("double")).alias("prior")).first()["prior"]
-    positive = _sample(docs, labels.filter("quality = 1"), sample_rows)
-    unlabelled = _sample(docs, docs, sample_rows)
-    if not len(positive) or not len(unlabelled):
+    width = N_FEATURES + 1
+    ridge = np.append(np.full(N_FEATURES, penalty), 0.0)
+    tried, least = [model], np.inf
+    for _ in range(rounds):
+        good, every = _total(rows, lambda features, tried=tried: _risk_terms(features, tried)).reshape(2, len(tried), -1)
+        good, every = good / good[:, :1], every / every[:, :1]
+        bad_risk = every[:, 1] - model.prior * good[:, 1]
+        on_good = good[:, -width:]
+        weights = np.array([each.weights for each in tried])
+        risk = every[:, 1] - model.prior * (on_good * weights).sum(1) + (ridge * weights**2).sum(1) / 2
+        allowed = np.flatnonzero((bad_risk >= 0) & (risk < least - 1e-7))
+        if not len(allowed):
+            break
+        best = allowed[0]
+        model, least = tried[best], risk[best]
+        slope = every[best, 2 : 2 + width] - model.prior * on_good[best] + ridge * model.weights
+        curve = every[best, 2 + width : -width].reshape(width, width) + np.diag(ridge + 1e-9)
+        step = np.linalg.solve(curve, slope)
+        tried = [model._replace(weights=model.weights - step / 4**k) for k in range(4)]
+    return model
+
+
+def estimate_prior(rows: DataFrame, model: QualityModel, bins: int = 1000, doubt: float = 0.1) -> float:
+    """The share of good text among the unlabelled rows, from how the model ranks them and the trusted ones.
+
+    The rows above any score hold at least as much good text as the trusted rows above it stand for. So the
+    ratio of both shares bounds the prior from above, and is closest where hardly any bad text scores as high.
+    That score is chosen with an allowance for chance, which is large where few rows lie above it.
+    """
+
+    def count(features: np.ndarray) -> np.ndarray:
+        places = bins / (1 + np.exp(-_margins(features, model)[1]))
+        return np.bincount(np.minimum(places.astype(int), bins - 1), minlength=bins).astype(float)
+
+    above = np.cumsum(_total(rows, count)[:, ::-1], axis=1)
+    n = above[:, -1:]
+    good, every = above / n
+    chance = np.sqrt(np.log(4 / doubt) / (2 * n)).sum()
+    some = good > 0
+    best = np.argmin((every[some] + chance) / good[some])
+    return float(np.clip(every[some][best] / good[some][best], 0.01, 0.99))
+
+
+def learn_quality(features: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit a model on all trusted positives and all documents, which count as unlabelled.
+
+    ``features`` comes from document_features and is read once a round, so it should be a written table. ``labels`` has
+    doc_id and quality. Positives are the documents labelled 1; all other labels are ignored, and the share of
+    good text is estimated. Repeated labels count once, repeated documents each time, and a null id has no
+    label. Without positives or documents there is no model.
+    """
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    trusted = saved(features.join(good, "doc_id", "left_semi").select("features"), "trusted")
+    rows = trusted.withColumn("trusted", F.lit(True)).union(features.select("features", F.lit(False)))
+    sums = _total(rows, lambda x: np.concatenate([[len(x)], x.sum(0), (x**2).sum(0)]))
+    if not sums[:, 0].all():
         return None
-    return fit_positive_unlabelled(positive, unlabelled, min(prior, 0.99))
+    _, mean, square = np.split(sums[1] / sums[1, 0], [1, 1 + N_FEATURES])
+    scale = np.sqrt(np.maximum(square - mean**2, 1e-12))
+    start = QualityModel(mean, scale, np.zeros(N_FEATURES + 1), 0.5)
+    prior = estimate_prior(rows, fit_positive_unlabelled(rows, start, rounds=6))
+    return fit_positive_unlabelled(rows, start._replace(prior=prior))
 
 
-def _scores(texts: pa.Array, model: QualityModel | None) -> np.ndarray:
+def _scores(features: np.ndarray, model: QualityModel | None) -> np.ndarray:
     """The model's probability that each text is good; 0.5 for all without a model."""
     if model is None:
-        return np.full(len(texts), 0.5)
-    z = (text_features(texts) - model.mean) / model.scale @ model.weights[:-1] + model.weights[-1]
-    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        return np.full(len(features), 0.5)
+    return 1 / (1 + np.exp(-_margins(features, model)[1]))
 
 
-def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """doc_id and score of every document."""
+def quality_scores(features: DataFrame, model: QualityModel | None) -> DataFrame:
+    """doc_id and score of every row of document_features; null and empty texts have one and the same score."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(_scores(batch.column("text"), model))
+            scores = pa.array(_scores(_unpacked(batch.column("features")), model))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    kind = features.schema["doc_id"].dataType.simpleString()
+    return features.select("doc_id", "features").mapInArrow(score, f"doc_id {kind}, score double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None, least: float = 0.3) -> DataFrame:
-    """The documents with a score of at least ``least``, with all their columns."""
+    """The documents with a score of at least ``least``, with all their columns; repeated rows share their fate."""
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(place), model) >= least))
+            yield batch.filter(pa.array(_scores(text_features(batch.column(place)), model) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

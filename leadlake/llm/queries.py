@@ -36,8 +36,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality; documents in fold 0 of 5 stay out of the training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold("doc_id", 5) == 0
-    model = quality.learn_quality(docs.filter(~held_out), labels.filter(~held_out))
-    scores = quality.quality_scores(docs, model)
+    features = saved(quality.document_features(docs), "features")
+    model = quality.learn_quality(features.filter(~held_out), labels.filter(~held_out))
+    scores = quality.quality_scores(features, model)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

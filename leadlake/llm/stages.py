@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.llm import decontamination, mixing, near_duplicates, quality, token_files
 from leadlake.llm.encoding import tokenizer_json
+from leadlake.llm.tables import saved
 from leadlake.session import new_work_dir
 from leadlake.sources.tables import table_path
 
@@ -20,7 +21,8 @@ END_ID = 2
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the folder's quality labels rejects."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return quality.keep_good(docs, quality.learn_quality(docs, labels))
+    features = saved(quality.document_features(docs), "features")
+    return quality.keep_good(docs, quality.learn_quality(features, labels))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
