@@ -419,18 +419,24 @@ def ingest_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "topic string, stopped boolean, error string, n_rows bigint")
 
 
-def compact_keyed_tables(spark: SparkSession, tables_dir: str, every_seconds: int = 60) -> DataFrame:
+def compact_keyed_tables(spark: SparkSession, tables_dir: str, slices: int = 4, compact_every: int = 3) -> DataFrame:
     """Fold each ingested table's changes into a snapshot; report its stored rows before and after.
 
-    The tables are also compacted at intervals while the log is still being ingested.
+    The log is cut into ``slices`` by arrival, so that it is ingested in several batches, and the running
+    stream folds the tables after every ``compact_every`` of them. What is left is folded at the end.
     """
-    work, query = _drain(spark, tables_dir, list(TOPICS), "compact")
-    folders = {t: I.table_folder(f"{work}/tables", t) for t in TOPICS}
-    while not query.awaitTermination(every_seconds):
-        for t, folder in folders.items():
-            compact(spark, folder, TOPIC_FIELDS[t])
+    work = new_work_dir(spark, "compact")
+    log = _t(spark, tables_dir, "lead_messages")
+    files_each = -(-log.rdd.getNumPartitions() // slices)
+    log.repartitionByRange(slices * files_each, "msg_ts").write.parquet(f"{work}/log")
+    stream = topic_source(spark, list(TOPICS), path=f"{work}/log", options={"maxFilesPerTrigger": str(files_each)})
+    query = I.start_ingest(
+        stream, list(TOPICS), f"{work}/tables", f"{work}/checkpoint", I.BACKFILL_TRIGGER, compact_every=compact_every
+    )
+    query.awaitTermination()
     rows = []
-    for t, folder in folders.items():
+    for t in TOPICS:
+        folder = I.table_folder(f"{work}/tables", t)
         before = stored_versions(spark, folder, TOPIC_FIELDS[t])
         compact(spark, folder, TOPIC_FIELDS[t])
         rows.append((t, before, stored_versions(spark, folder, TOPIC_FIELDS[t])))
@@ -614,7 +620,7 @@ def celue_timer_dispatch(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     """The dispatch strategies that run on ``as_of`` (default: the day of the latest arrival)."""
     as_of = as_of if as_of is not None else _latest_arrival_date(spark, tables_dir)
     log = _log(spark, tables_dir)
-    return D.celue_timer_dispatch(R.final_table(log, "celue"), _leads(spark, tables_dir), as_of)
+    return G.day_schedule(R.final_table(log, "celue"), _leads(spark, tables_dir), as_of)
 
 
 def celue_timer_dispatch_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:

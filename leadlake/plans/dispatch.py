@@ -1,4 +1,4 @@
-"""Dispatch scheduling: split plan quantities, capped plan lists, timed strategies.
+"""Dispatch scheduling: split plan quantities, capped plan lists, the timers of strategies.
 
 These jobs read settings that the original jobs only stored: a plan's
 split flag and number of parts, its dispatch count and make-date window,
@@ -114,9 +114,6 @@ _HHMM = r"\A([01][0-9]|2[0-3]):([0-5][0-9])\z"
 _CRON_DAILY = r"\A([0-5]?[0-9]) ([0-5]?[0-9]) ([01]?[0-9]|2[0-3]) \* \* \?\z"
 DAILY_WORD = "每日"
 
-# Priority words ranked before any number: 高 (high), 中 (medium), 低 (low).
-PRIORITY_WORDS = {"高": -3, "中": -2, "低": -1}
-
 
 def timer_time(c) -> "F.Column":
     """Seconds after midnight at which a daily timer fires, or null when unreadable."""
@@ -131,56 +128,3 @@ def timer_time(c) -> "F.Column":
         .when(c.rlike(_CRON_DAILY), cron)
         .when(c == F.lit(DAILY_WORD), F.lit(0))
     )
-
-
-def priority_rank(c) -> "F.Column":
-    word = F.create_map(*[x for k, v in PRIORITY_WORDS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.element_at(word, c), whole_number(c))
-
-
-def celue_timer_dispatch(celue: DataFrame, leads: DataFrame, as_of) -> DataFrame:
-    """The strategies that run on date ``as_of``, sorted in run order, with the leads they can take.
-
-    A strategy runs when ``as_of`` lies in its validity dates and its timer
-    reads as a daily time.  Runs are ordered by time, then priority (words
-    before numbers, lower first), then id.  Each strategy draws eligible
-    pool leads of its list type (``mingdanleixing`` = lead ``infotype``) and
-    province (``xiafasheng`` = lead ``dataprovince``).  A lead goes to one
-    strategy only: ``n_available`` counts those that earlier runs of the same type and
-    province left, and ``n_dispatched`` is that, capped by the strategy's
-    whole-number quantity.  Lead counts are aggregated per (type, province)
-    before the join, so the pool is scanned once and never joined row by row.
-    """
-    day = F.lit(as_of).cast("date")
-    start, end = iso_date(F.col("youxiaoqiqishi")), iso_date(F.col("youxiaoqijiezhi"))
-    secs = timer_time(F.col("dingshiqi"))
-    running = celue.where(start.isNotNull() & end.isNotNull() & (start <= day) & (day <= end) & secs.isNotNull())
-    sched = running.select(
-        "id",
-        "dingshiqi",
-        F.timestamp_seconds(F.unix_timestamp(day.cast("timestamp")) + secs).alias("run_at"),
-        priority_rank(F.col("youxianji")).alias("priority"),
-        whole_number(F.col("xiafaliang")).alias("quantity"),
-        "mingdanleixing",
-        "xiafasheng",
-    )
-    pool = (
-        leads.where(is_eligible())
-        .groupBy(F.col("infotype").alias("mingdanleixing"), F.col("dataprovince").alias("xiafasheng"))
-        .agg(F.count(F.lit(1)).alias("n_available"))
-    )
-    j = sched.join(pool, ["mingdanleixing", "xiafasheng"], "left")
-    run_order = [F.col("run_at").asc(), F.col("priority").asc_nulls_last(), F.col("id").asc()]
-    pool_size = F.coalesce(F.col("n_available"), F.lit(0))
-    # Null quantities take all that is left; least() passes over them.
-    wanted = F.least(pool_size, F.col("quantity"))
-    earlier = (
-        Window.partitionBy("mingdanleixing", "xiafasheng")
-        .orderBy(*run_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    left = F.greatest(pool_size - F.coalesce(F.sum(wanted).over(earlier), F.lit(0)), F.lit(0))
-    out = j.select("id", "run_at", "priority", "quantity", left.alias("n_available"))
-    out = out.withColumn("n_dispatched", F.least("n_available", "quantity"))
-    # Run order is a distributed sort, not a numbering in one task.
-    return out.orderBy(*run_order)

@@ -8,6 +8,8 @@ only ever reduced by partial aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,25 +87,18 @@ def approx_distinct_keys_by_topic(messages: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def approx_top_updated_keys(
-    messages: DataFrame, min_share: float = 0.01, candidates: int = 200, tracked: int = 65536
-) -> DataFrame:
-    """Heavy-hitter ids per topic, found with a bounded-memory frequent-items sketch.
+def approx_top_updated_keys(messages: DataFrame, min_share: float = 0.01, error: float = 0.01) -> DataFrame:
+    """Ids holding at least ``min_share`` of their topic's valid messages, from one frequent-items sketch per topic.
 
-    A sketch per topic proposes at most ``candidates`` ids; their counts are
-    then taken exactly with a broadcast semi-join (the candidate list is
-    bounded by ``candidates`` per topic), and ids holding at least
-    ``min_share`` of their topic's valid messages are returned.
+    The sketch keeps a bounded number of ids. Its counts are never too low, so no such id is missed, and too high
+    by less than 3.5 messages per ``tracked`` of the topic's, which is at most ``error`` of a returned id's count.
     """
-    keys = distinct_valid_keys(messages).select("topic", "id")
-    sketch = keys.groupBy("topic").agg(
-        F.expr(f"approx_top_k(id, {int(candidates)}, {int(tracked)})").alias("top"),
+    tracked = math.ceil(3.5 / (error * min_share))
+    sketch = distinct_valid_keys(messages).groupBy("topic").agg(
+        F.expr(f"approx_top_k(id, {math.ceil(2 / min_share)}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("n_topic"),
     )
-    cands = sketch.select("topic", "n_topic", F.explode("top").alias("c")).select(
-        "topic", "n_topic", F.col("c.item").alias("id")
+    found = sketch.select("topic", "n_topic", F.inline("top").alias("id", "n"))
+    return found.where(F.col("n") >= F.col("n_topic") * min_share).select(
+        "topic", "id", F.col("n").cast("double").alias("n_updates_est")
     )
-    exact = keys.join(F.broadcast(cands.select("topic", "id")), ["topic", "id"], "left_semi")
-    counts = exact.groupBy("topic", "id").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.join(F.broadcast(cands), ["topic", "id"]).where(F.col("n") >= F.col("n_topic") * min_share)
-    return out.select("topic", "id", F.col("n").cast("double").alias("n_updates_est"))

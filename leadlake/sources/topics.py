@@ -30,7 +30,8 @@ def parse_topic_list(topics) -> list[str]:
     return seen
 
 
-def _envelope_from_kafka(df: DataFrame) -> DataFrame:
+def envelope_from_kafka(df: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as message envelopes."""
     return df.select(
         F.col("topic"),
         F.col("partition").cast("int").alias("msg_partition"),
@@ -73,7 +74,7 @@ def topic_source(
         reader = reader.format("kafka").option("subscribe", ",".join(names))
         for k, v in options.items():
             reader = reader.option(k, v)
-        return _envelope_from_kafka(reader.load())
+        return envelope_from_kafka(reader.load())
     if path is None:
         raise ValueError("a landed log needs its path")
     if streaming:

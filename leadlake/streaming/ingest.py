@@ -108,7 +108,7 @@ def batch_writer(
             def write_topic(t: str) -> None:
                 write_delta(decoded_rows(c, t), table_folder(table_root, t), writer, batch_id, key)
                 if (batch_id + 1) % compact_every == 0:
-                    compact(batch.sparkSession, table_folder(table_root, t), TOPIC_FIELDS[t], key)
+                    compact(batch.sparkSession, table_folder(table_root, t), TOPIC_FIELDS[t], key, whole=False)
 
             # The tables are written side by side; they share the checked batch.
             with ThreadPoolExecutor(len(topics)) as pool:

@@ -15,6 +15,9 @@ zero again, but as another writer it never overwrites what an earlier one stored
 
 ``compact`` folds the deltas into a snapshot at a new path and records the last
 batch of each writer that it folded; reads then take the snapshot and all later deltas.
+A snapshot may consist of several parts, each more than twice as large as the next newer one. A running
+stream folds only parts that are small beside what is new, so a large table is not rewritten for a few
+changes: a row is written anew about as often as the table doubles.
 Deltas lie in one folder per thousand batches of a writer, and folders that are folded whole are
 not looked into again, so a read costs the same however long the table has been kept. Deltas and
 snapshots count only once their write was finished.
@@ -40,6 +43,7 @@ ENVELOPE_TYPES = {
 
 DELTAS_IN_FOLDER = 1000
 FOLDED_SCHEMA = "writer string, last_batch long"
+PARTS_SCHEMA = "name string, n_rows long"
 
 
 def stored_schema(fields) -> T.StructType:
@@ -61,13 +65,19 @@ def write_delta(rows: DataFrame, table_path: str, writer: str, batch_id: int, ke
     latest.select(*ENVELOPE_TYPES, *fields).write.mode("overwrite").parquet(folder)
 
 
-def _stored(spark: SparkSession, table_path: str) -> tuple[str | None, dict[str, int], list[tuple[str, int]]]:
-    """The newest finished snapshot, each writer's last batch in it, and the finished batches that it does not hold."""
+def _stored(
+    spark: SparkSession, table_path: str
+) -> tuple[list[tuple[str, int]], dict[str, int], list[tuple[str, int]]]:
+    """The newest finished snapshot's parts, each writer's last batch in it, and the finished batches that it does not hold.
+
+    Parts are named after the snapshot that they were written for and come with their numbers of rows, oldest first.
+    """
     snapshots = f"{table_path}/snapshots"
     finished = committed_dirs(spark, snapshots, "folded/_SUCCESS")
-    snapshot, folded = None, {}
+    parts, folded = [], {}
     if finished:
         snapshot = f"{snapshots}/{max(finished)}"
+        parts = sorted(tuple(part) for part in spark.read.schema(PARTS_SCHEMA).parquet(f"{snapshot}/parts").collect())
         folded = dict(spark.read.schema(FOLDED_SCHEMA).parquet(f"{snapshot}/folded").collect())
     later = []
     for folder in list_dirs(spark, f"{table_path}/deltas"):
@@ -76,22 +86,22 @@ def _stored(spark: SparkSession, table_path: str) -> tuple[str | None, dict[str,
         if last < first + DELTAS_IN_FOLDER - 1:
             batches = (first + int(name) for name in committed_dirs(spark, f"{table_path}/deltas/{folder}"))
             later += [(writer, batch) for batch in batches if batch > last]
-    return snapshot, folded, later
+    return parts, folded, later
 
 
-def _read_stored(spark: SparkSession, table_path: str, fields, snapshot: str | None, deltas) -> DataFrame:
+def _read_stored(spark: SparkSession, table_path: str, fields, parts, deltas) -> DataFrame:
     schema = stored_schema(fields)
-    parts = [f"{snapshot}/rows"] if snapshot else []
-    parts += [f"{table_path}/deltas/{_delta(*d)}" for d in deltas]
-    if not parts:
+    folders = [f"{table_path}/snapshots/{name}/rows" for name, _ in parts]
+    folders += [f"{table_path}/deltas/{_delta(*d)}" for d in deltas]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_rows(spark: SparkSession, table_path: str, fields) -> DataFrame:
     """Every stored row (newest snapshot and the deltas beside it), envelope included."""
-    snapshot, _, deltas = _stored(spark, table_path)
-    return _read_stored(spark, table_path, fields, snapshot, deltas)
+    parts, _, deltas = _stored(spark, table_path)
+    return _read_stored(spark, table_path, fields, parts, deltas)
 
 
 def stored_versions(spark: SparkSession, table_path: str, fields) -> int:
@@ -114,22 +124,32 @@ def read_keyed_table(spark: SparkSession, table_path: str, fields, key: str = "i
     return read_table_with_envelope(spark, table_path, fields, key).select(*fields)
 
 
-def compact(spark: SparkSession, table_path: str, fields, key: str = "id") -> str | None:
+def compact(spark: SparkSession, table_path: str, fields, key: str = "id", whole: bool = True) -> str | None:
     """Fold the table into a snapshot at a new path; returns the newest snapshot's path.
 
+    With ``whole``, the snapshot holds one row per key. Otherwise parts of the last snapshot that are more than
+    twice as large as all that is newer stay as they are, and the new one refers to them.
     The snapshot carries the envelope so other deltas still compare by
     arrival order.  The list of folded batches is written last and finishes it: an interrupted
     compaction leaves a folder that no read uses, and the next one starts anew.
     Older deltas and snapshots are left in place.
     """
-    snapshot, folded, deltas = _stored(spark, table_path)
-    if not deltas:
-        return snapshot
+    kept, folded, deltas = _stored(spark, table_path)
+    if not deltas and (len(kept) < 2 or not whole):
+        return f"{table_path}/snapshots/{kept[-1][0]}" if kept else None
+    n_new = _read_stored(spark, table_path, fields, [], deltas).count()
+    anew = []
+    while kept and (whole or kept[-1][1] <= 2 * n_new):
+        anew.append(kept.pop())
+        n_new += anew[-1][1]
     # Names ascend, also past folders that an interrupted compaction left. Two compactions at once
     # write two snapshots; reads take one of them and all deltas that it did not fold.
     taken = [int(name.split("-")[0]) for name in list_dirs(spark, f"{table_path}/snapshots")]
-    path = f"{table_path}/snapshots/{max(taken, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
-    _latest(_read_stored(spark, table_path, fields, snapshot, deltas), fields, key).write.parquet(f"{path}/rows")
+    name = f"{max(taken, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path}/snapshots/{name}"
+    _latest(_read_stored(spark, table_path, fields, anew, deltas), fields, key).write.parquet(f"{path}/rows")
+    parts = [*kept, (name, spark.read.schema(stored_schema(fields)).parquet(f"{path}/rows").count())]
+    spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.parquet(f"{path}/parts")
     # A writer's batches are stored one after the other, so the last one tells which are folded.
     last = folded | dict(sorted(deltas))
     spark.createDataFrame(list(last.items()), FOLDED_SCHEMA).coalesce(1).write.parquet(f"{path}/folded")

@@ -1,5 +1,6 @@
 """Leads given to timed strategies, against a run-by-run simulation."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -63,6 +64,12 @@ def test_assignments_of_the_tables(spark, folder):
     rows = jobs.celue_timer_dispatch_assignments(spark, d).collect()
     assert len(rows) == len(expected)
     assert {r.id: (r.strategy_id, r.run_date) for r in rows} == expected
+    taken = Counter(expected.values())
+    for day in sorted({day for _, day in taken})[::40]:
+        schedule = jobs.celue_timer_dispatch(spark, d, as_of=day).collect()
+        assert {(r.id, day): r.n_dispatched for r in schedule if r.n_dispatched} == {k: n for k, n in taken.items() if k[1] == day}
+        assert [r.run_at for r in schedule] == sorted(r.run_at for r in schedule)
+        assert all(r.run_at.date() == day for r in schedule)
 
 
 def test_strategies_compete_for_one_group(spark, monkeypatch):
@@ -99,3 +106,9 @@ def test_strategies_compete_for_one_group(spark, monkeypatch):
     strategies[0]["youxiaoqijiezhi"] = "2026-12-31"
     assert {r.id: (r.strategy_id, r.run_date) for r in got} == simulate(strategies, leads)
     assert len(got) == 100
+
+    schedule = G.day_schedule(frame(strategies, TOPIC_FIELDS["celue"]), frame(leads, LEAD_COLUMNS), date(2026, 1, 3))
+    got = [(r.id, r.run_at.strftime("%H:%M"), r.n_available, r.n_dispatched) for r in schedule.collect()]
+    assert got == [
+        ("e", "00:00", 80, 2), ("b", "08:30", 78, 4), ("d", "09:00", 74, 1), ("c", "09:00", 73, 5), ("a", "09:00", 68, 7),
+    ]

@@ -64,40 +64,7 @@ def test_capped_lists_take_the_lowest_ids(spark):
         assert sorted(got[p.downplancode]) == expected, p.downplancode
 
 
-
-def test_a_lead_goes_to_one_strategy_only(spark):
-    names = ["id", "dingshiqi", "youxianji", "xiafaliang"]
-    rows = [("late", "10:00", None, "9"), ("low", "09:00", "低", None), ("high", "09:00", "高", "3"), ("two", "09:00", "2", "1")]
-    celue = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).select(
-        "*",
-        F.lit("2026-01-01").alias("youxiaoqiqishi"),
-        F.lit("2026-12-31").alias("youxiaoqijiezhi"),
-        F.lit("A").alias("mingdanleixing"),
-        F.lit("B").alias("xiafasheng"),
-    )
-    leads = spark.range(5).select(
-        *(F.lit("N").alias(c) for c in ("isblack", "isptninput", "string1")),
-        F.lit("0").alias("downstate"),
-        F.lit(None).cast("string").alias("zyoutdate"),
-        F.lit("A").alias("infotype"),
-        F.lit("B").alias("dataprovince"),
-    )
-    got = [(r.id, r.n_available, r.n_dispatched) for r in D.celue_timer_dispatch(celue, leads, date(2026, 6, 1)).collect()]
-    assert got == [("high", 5, 3), ("low", 2, 2), ("two", 0, 0), ("late", 0, 0)]
-
-
-def test_timer_dispatch_schedule(spark):
-    d = data_dir("sf0.01")
-    out = jobs.celue_timer_dispatch(spark, d, as_of=date(2026, 11, 8))
-    rows = out.collect()
-    assert rows, "some strategies run on that day"
-    keys = [(r.run_at, r.priority if r.priority is not None else 10**9, r.id) for r in rows]
-    assert keys == sorted(keys)
-    for r in rows:
-        assert r.run_at.date() == date(2026, 11, 8)
-        assert r.n_dispatched <= r.n_available
-        if r.quantity is not None:
-            assert r.n_dispatched <= r.quantity
+def test_timer_times(spark):
     times = spark.createDataFrame([("09:00",), ("0 30 13 * * ?",), ("每日",), ("9:00",), (None,)], "t string")
     secs = [r.s for r in times.select(D.timer_time(F.col("t")).alias("s")).collect()]
     assert secs == [9 * 3600, 13 * 3600 + 30 * 60, 0, None, None]

@@ -40,8 +40,9 @@ def test_record_history(spark, folder):
 def test_compaction_report(spark):
     d = data_dir("odd")
     log = read_log(d)
-    rows = {r.topic: (r.rows_before, r.rows_after) for r in jobs.compact_keyed_tables(spark, d, every_seconds=1).collect()}
+    rows = {r.topic: (r.rows_before, r.rows_after) for r in jobs.compact_keyed_tables(spark, d).collect()}
     assert rows.keys() == set(TOPICS)
     for topic, (before, after) in rows.items():
         assert after == len(final_table(log, topic))
         assert after <= before <= len(decoded(log, topic))
+    assert any(before > after for before, after in rows.values()), "the last batches are folded at the end"

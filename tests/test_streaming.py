@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadlake import jobs
-from leadlake.schemas import TOPIC_FIELDS, TOPICS
-from leadlake.sources.topics import topic_source
+from leadlake.schemas import ENVELOPE_SCHEMA, TOPIC_FIELDS, TOPICS
+from leadlake.sources.topics import envelope_from_kafka, topic_source
 from leadlake.streaming import arrivals as S
 from leadlake.streaming import ingest as I
 from leadlake.streaming import keyed_table
@@ -210,3 +210,39 @@ def test_reads_look_for_later_deltas_only(spark, tmp_path, monkeypatch):
     assert [p for p in listed if "/deltas/" in p] == [f"{table}/deltas/writer-{2:012d}"]
     names = {r.id: r.name for r in keyed_table.read_keyed_table(spark, table, ["id", "name"]).collect()}
     assert names == {"0": "0 in 9", "1": "1 in 10", "2": "2 in 8", "9": "9 in 10"}
+
+
+def test_a_running_stream_leaves_large_parts_as_they_are(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), keyed_table.stored_schema(["id", "name"])
+    start, expected = datetime(2026, 11, 2), {}
+    sizes = []
+    for batch, n in enumerate([40, 3, 3, 3, 20]):
+        rows = [(0, batch, start + timedelta(seconds=batch), str(key), f"{key} in {batch}") for key in range(batch, batch + n)]
+        expected |= {r[3]: r[4] for r in rows}
+        write_delta(spark.createDataFrame(rows, schema), table, "writer", batch)
+        compact(spark, table, ["id", "name"], whole=False)
+        sizes.append([n for _, n in keyed_table._stored(spark, table)[0]])
+        assert {r.id: r.name for r in keyed_table.read_keyed_table(spark, table, ["id", "name"]).collect()} == expected
+    # Changes are folded among themselves while the old part is more than twice as large.
+    assert sizes == [[40], [40, 3], [40, 4], [40, 5], [40]]
+    write_delta(spark.createDataFrame([(0, 9, start + timedelta(9), "0", "last")], schema), table, "writer", 5)
+    compact(spark, table, ["id", "name"], whole=False)
+    assert len(keyed_table._stored(spark, table)[0]) == 2
+    newest = compact(spark, table, ["id", "name"])
+    assert compact(spark, table, ["id", "name"]) == newest
+    assert [n for _, n in keyed_table._stored(spark, table)[0]] == [40]
+
+
+def test_kafka_rows_become_envelopes(spark):
+    kafka = spark.createDataFrame(
+        [
+            (bytearray(b"k"), bytearray('{"id": "\u4e00"}'.encode()), "celue", 3, 2**40, datetime(2026, 11, 2), 0),
+            (None, None, "jihua", 0, 0, None, 0),
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    got = envelope_from_kafka(kafka)
+    assert got.schema.simpleString() == ENVELOPE_SCHEMA.simpleString()
+    assert [tuple(r) for r in got.collect()] == [
+        ("celue", 3, 2**40, datetime(2026, 11, 2), "k", '{"id": "\u4e00"}'), ("jihua", 0, 0, None, None, None),
+    ]
