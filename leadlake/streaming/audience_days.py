@@ -1,7 +1,8 @@
 """Every plan's audience, kept current while sales-lead messages change the pool, day by day.
 
 What a plan's audience gains and loses on a day follows from the leads whose sales record changed: the pool lead
-before the day's last record of an id, and after it.  The stream's state holds each id's last record of every day.
+before the day's last record of an id, and after it.  The stream's state holds each id's last record of every day, many
+ids to an entry, as each entry that a batch touches has a cost of its own.
 A micro-batch hands on only what it changed: day changes that hold no longer, to be taken back, and new ones.
 Both are matched with the plans, and the batch stores the differences of the plans' daily counts.
 
@@ -28,6 +29,8 @@ from leadlake.session import apply_settings, committed_dirs
 
 CHANGE_SCHEMA = "downplancode string, day date, n_joined bigint, n_left bigint"
 
+STATE_ENTRIES = 16384
+
 # A day on which an id's record changed: its values before and after, null where it had no message yet. ``sign`` is 1 for a
 # change that now holds and -1 for one that no longer does; 0 only tells of a day with messages.
 _STEP = "id string, day date, sign int, before array<string>, after array<string>"
@@ -43,23 +46,29 @@ def _steps(versions: dict) -> dict:
 
 
 def _day_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What new messages of one id change about its days."""
+    """What new messages of the ids of one state entry change about their days."""
     old = json.loads(state.get[0]) if state.exists else {}
-    new, days = dict(old), set()
+    changed, days = {}, set()
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            days.add(row.day)
-            arrival = [row.at, row.msg_partition, row.msg_offset]
-            if row.valid and (row.day not in new or arrival > new[row.day][0]):
-                new[row.day] = [arrival, list(row.record)]
-    rows = [(day, 0, None, None) for day in days]
-    if new != old:
-        state.update((json.dumps(new),))
-        was, now = _steps(old), _steps(new)
-        rows += [(day, -1, *step) for day, step in was.items() if now.get(day) != step]
-        rows += [(day, 1, *step) for day, step in now.items() if was.get(day) != step]
-    frame = pd.DataFrame(rows, columns=["day", "sign", "before", "after"])
-    frame.insert(0, "id", key[0])
+        columns = [batch[name].tolist() for name in ("id", "valid", "day", "at", "msg_partition", "msg_offset", "record")]
+        for id_, valid, day, at, partition, offset, record in zip(*columns, strict=True):
+            days.add(day)
+            if valid:
+                versions = changed.get(id_)
+                if versions is None:
+                    versions = changed[id_] = dict(old.get(id_, {}))
+                arrival = [at, partition, offset]
+                if day not in versions or arrival > versions[day][0]:
+                    versions[day] = [arrival, list(record)]
+    rows = [(None, day, 0, None, None) for day in days]
+    changed = {id_: versions for id_, versions in changed.items() if versions != old.get(id_)}
+    for id_, versions in changed.items():
+        was, now = _steps(old.get(id_, {})), _steps(versions)
+        rows += [(id_, day, -1, *step) for day, step in was.items() if now.get(day) != step]
+        rows += [(id_, day, 1, *step) for day, step in now.items() if was.get(day) != step]
+    if changed:
+        state.update((json.dumps(old | changed),))
+    frame = pd.DataFrame(rows, columns=["id", "day", "sign", "before", "after"])
     frame["day"] = pd.to_datetime(frame["day"]).dt.date
     yield frame
 
@@ -68,14 +77,15 @@ def day_changes(messages: DataFrame) -> DataFrame:
     """The stream of changes of sales leads per id and day."""
     rows = checked(messages, "xiaoshou")
     record = F.array(*[field_value(F.col("_obj"), field) for field in POOL_FROM_SALES.values()])
-    day, valid = F.date_format("msg_ts", "yyyy-MM-dd"), F.col("error").isNull()
-    # Invalid messages only show that there were messages on their day; they need no common place.
-    key = F.when(valid, field_value(F.col("_obj"), "id")).otherwise(F.concat_ws(" ", day, F.col("msg_offset") % 100))
+    valid = F.col("error").isNull()
     rows = rows.select(
-        key.alias("id"), valid.alias("valid"), day.alias("day"), F.unix_micros("msg_ts").alias("at"), "msg_partition", "msg_offset",
-        record.alias("record"),
+        F.when(valid, field_value(F.col("_obj"), "id")).alias("id"), valid.alias("valid"), F.date_format("msg_ts", "yyyy-MM-dd").alias("day"),
+        F.unix_micros("msg_ts").alias("at"), "msg_partition", "msg_offset", record.alias("record"),
     )
-    return rows.groupBy("id", "valid").applyInPandasWithState(_day_changes, _STEP, "versions string", "update", "NoTimeout")
+    # Invalid messages only show that there were messages on their day; they need no common place.
+    place = F.when(F.col("valid"), F.xxhash64("id")).otherwise(F.col("msg_offset") % 100)
+    rows = rows.withColumn("entry", F.pmod(place, F.lit(STATE_ENTRIES)).cast("int"))
+    return rows.groupBy("entry").applyInPandasWithState(_day_changes, _STEP, "versions string", "update", "NoTimeout")
 
 
 def _plan_changes(steps: DataFrame, leads: DataFrame, sales_base: DataFrame, plans: DataFrame, black: DataFrame) -> DataFrame:

@@ -69,8 +69,10 @@ def test_plan_audience_daily(spark, folder):
     assert rows == expected_days(data_dir(folder))
 
 
-def test_slices_replays_and_late_messages(spark, tmp_path):
-    """The log lands in shuffled slices, some of them twice, with a stop between them."""
+@pytest.mark.parametrize("entries", [3, W.STATE_ENTRIES])
+def test_slices_replays_and_late_messages(spark, tmp_path, monkeypatch, entries):
+    """The log lands in shuffled slices, some of them twice, with a stop between them. Few state entries hold many ids each."""
+    monkeypatch.setattr(W, "STATE_ENTRIES", entries)
     folder = data_dir("sf0.001")
     log = jobs._log(spark, folder).where("topic = 'xiaoshou'")
     tables = jobs._leads(spark, folder), jobs._t(spark, folder, "xiaoshou_base"), jobs._plans(spark, folder)
