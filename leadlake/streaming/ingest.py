@@ -38,6 +38,9 @@ from leadlake.streaming.keyed_table import (
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
 
+# A parsed message takes about half a KB, and a task holds its whole part of a micro-batch.
+MESSAGES_IN_TASK = 100_000
+
 
 class InvalidMessageError(RuntimeError):
     """Raised in fail-fast mode for the first invalid message of a micro-batch."""
@@ -84,7 +87,7 @@ def batch_writer(
     topics = list(topics)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = checked(spread(batch.where(F.col("topic").isin(topics)))).persist(StorageLevel.MEMORY_AND_DISK)
+        c = checked(spread(batch.where(F.col("topic").isin(topics)), MESSAGES_IN_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             invalid = c.where(F.col("error").isNotNull())
             if mode == "fail":

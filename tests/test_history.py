@@ -5,7 +5,9 @@ from collections import defaultdict
 import pytest
 
 from leadlake import jobs
+from leadlake.operators.messages import checked
 from leadlake.schemas import TOPICS
+from leadlake.streaming import ingest
 from tests.brute import decoded, final_table, read_log
 from tests.conftest import data_dir
 
@@ -46,3 +48,19 @@ def test_compaction_report(spark):
         assert after == len(final_table(log, topic))
         assert after <= before <= len(decoded(log, topic))
     assert any(before > after for before, after in rows.values()), "the last batches are folded at the end"
+
+
+def test_parts_of_a_batch_are_bounded(spark, tmp_path, monkeypatch):
+    """However large a micro-batch is, a task holds a bounded number of its messages."""
+    sizes = []
+
+    def seen(batch):
+        sizes.append(max(batch.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()))
+        return checked(batch)
+
+    monkeypatch.setattr(ingest, "MESSAGES_IN_TASK", 10)
+    monkeypatch.setattr(ingest, "checked", seen)
+    log = jobs._log(spark, data_dir("sf0.001"))
+    ingest.batch_writer(["jihua"], str(tmp_path), "writer")(log, 0)
+    assert log.where("topic = 'jihua'").count() > 10 * spark.sparkContext.defaultParallelism
+    assert 0 < sizes[0] <= 20
