@@ -1,5 +1,7 @@
 """Word-by-word encoding gives the ids that the tokenizer gives for whole texts."""
 
+import tracemalloc
+
 import pyarrow as pa
 
 from leadlake.llm.encoding import WordEncoder, tokenizer_json
@@ -19,3 +21,26 @@ def test_ids_of_texts_with_odd_boundaries():
             expected = encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
             assert ids[end - n : end].tolist() == expected
         assert encoder.count(pa.array(texts)).tolist() == counts.tolist()
+
+
+def test_frequent_words_stay_remembered(monkeypatch):
+    encoder, learned = WordEncoder(tokenizer_json(), remembered=20), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words, hashes: learned.extend(words.to_pylist()) or learn(words, hashes))
+    for i in range(12):
+        text = f"often again a{i} b{i} c{i} d{i}"
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder._words) <= 20
+    assert learned.count("often") == learned.count("again") == 1
+
+
+def test_memory_for_many_texts():
+    """Four megabytes of texts are not all taken apart at once."""
+    texts, encoder = pa.array(["some words of a text " * 500] * 400), WordEncoder(tokenizer_json())
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
