@@ -27,7 +27,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlake.operators.latest import latest_per_key
@@ -137,18 +138,24 @@ def compact(spark: SparkSession, table_path: str, fields, key: str = "id", whole
     kept, folded, deltas = _stored(spark, table_path)
     if not deltas and (len(kept) < 2 or not whole):
         return f"{table_path}/snapshots/{kept[-1][0]}" if kept else None
-    n_new = _read_stored(spark, table_path, fields, [], deltas).count()
     anew = []
-    while kept and (whole or kept[-1][1] <= 2 * n_new):
-        anew.append(kept.pop())
-        n_new += anew[-1][1]
+    if whole:
+        anew, kept = kept, []
+    elif kept:
+        n_new = _read_stored(spark, table_path, fields, [], deltas).count()
+        while kept and kept[-1][1] <= 2 * n_new:
+            anew.append(kept.pop())
+            n_new += anew[-1][1]
     # Names ascend, also past folders that an interrupted compaction left. Two compactions at once
     # write two snapshots; reads take one of them and all deltas that it did not fold.
     taken = [int(name.split("-")[0]) for name in list_dirs(spark, f"{table_path}/snapshots")]
     name = f"{max(taken, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_path}/snapshots/{name}"
-    _latest(_read_stored(spark, table_path, fields, anew, deltas), fields, key).write.parquet(f"{path}/rows")
-    parts = [*kept, (name, spark.read.schema(stored_schema(fields)).parquet(f"{path}/rows").count())]
+    rows = _latest(_read_stored(spark, table_path, fields, anew, deltas), fields, key)
+    # The rows are counted while they are written.
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{path}/rows")
+    parts = [*kept, (name, written.get["n_rows"])]
     spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.parquet(f"{path}/parts")
     # A writer's batches are stored one after the other, so the last one tells which are folded.
     last = folded | dict(sorted(deltas))

@@ -233,6 +233,22 @@ def test_a_running_stream_leaves_large_parts_as_they_are(spark, tmp_path):
     assert [n for _, n in keyed_table._stored(spark, table)[0]] == [40]
 
 
+def test_compaction_reads_stored_rows_once(spark, tmp_path, monkeypatch):
+    """A snapshot's rows are counted while they are written, also when there are none."""
+    table, schema = str(tmp_path / "table"), keyed_table.stored_schema(["id", "name"])
+    read, stored = [], keyed_table._read_stored
+    monkeypatch.setattr(keyed_table, "_read_stored", lambda *a: read.append(a[3:]) or stored(*a))
+    write_delta(spark.createDataFrame([], schema), table, "writer", 0)
+    compact(spark, table, ["id", "name"], whole=False)
+    assert [n for _, n in keyed_table._stored(spark, table)[0]] == [0]
+    at = datetime(2026, 11, 2)
+    rows = [(0, 1, at, "a", "first"), (0, 2, at, "a", "second"), (None, None, at, None, None), (0, 3, at, "b", None)]
+    write_delta(spark.createDataFrame(rows, schema), table, "writer", 1)
+    compact(spark, table, ["id", "name"])
+    assert [n for _, n in keyed_table._stored(spark, table)[0]] == [3]
+    assert [deltas for _, deltas in read] == [[("writer", 0)], [("writer", 1)]]
+
+
 def test_kafka_rows_become_envelopes(spark):
     kafka = spark.createDataFrame(
         [
