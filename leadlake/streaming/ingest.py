@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.json_contract import field_value
 from leadlake.operators.messages import checked
-from leadlake.schemas import ARRIVAL_ORDER, ENVELOPE_SCHEMA, MESSAGE_ID, TOPIC_FIELDS
+from leadlake.schemas import ARRIVAL_ORDER, ENVELOPE_SCHEMA, MESSAGE_ID, RECORD_KEY, TOPIC_FIELDS
 from leadlake.session import apply_settings, committed_dirs, list_dirs, make_dir, spread
 from leadlake.streaming.keyed_table import (
     compact,
@@ -156,7 +156,7 @@ def read_topic_table(spark: SparkSession, table_root: str, topic: str) -> DataFr
 
 def read_topic_envelopes(spark: SparkSession, table_root: str, topic: str) -> DataFrame:
     """``topic, id, msg_partition, msg_offset, msg_ts`` of the message each row of a table holds."""
-    t = read_table_with_envelope(spark, table_folder(table_root, topic), TOPIC_FIELDS[topic])
+    t = read_table_with_envelope(spark, table_folder(table_root, topic), [RECORD_KEY])
     return t.select(F.lit(topic).alias("topic"), "id", "msg_partition", "msg_offset", "msg_ts")
 
 

@@ -249,6 +249,17 @@ def test_compaction_reads_stored_rows_once(spark, tmp_path, monkeypatch):
     assert [deltas for _, deltas in read] == [[("writer", 0)], [("writer", 1)]]
 
 
+def test_envelopes_are_read_without_the_records(spark, tmp_path):
+    root, at = str(tmp_path), datetime(2026, 11, 2)
+    rows = [(0, 1, at, "a", "x", "1", "y"), (0, 2, at, "a", None, "1", "y"), (None, None, at, None, None, None, None)]
+    rows = spark.createDataFrame(rows, keyed_table.stored_schema(TOPIC_FIELDS["xiuzheng"]))
+    write_delta(rows, I.table_folder(root, "xiuzheng"), "writer", 0)
+    found = I.read_topic_envelopes(spark, root, "xiuzheng")
+    assert {tuple(r) for r in found.collect()} == {("xiuzheng", "a", 0, 2, at), ("xiuzheng", None, None, None, at)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "id" in plan and "shoujihaoma" not in plan
+
+
 def test_kafka_rows_become_envelopes(spark):
     kafka = spark.createDataFrame(
         [
