op6_benchmark_decontamination: matching windows bring their words along

Symptom: to compare the names and numbers in a matching window, every document was read again and its whole text shuffled, though few documents have such windows.
Evidence: over 0.51 GB the query wrote 578 MB of shuffle, 565 MB of it in the stage that deals out all 256,410 texts, and read 1,105,862 rows.
Fix: a benchmark small enough to be sent to all tasks is matched without shuffling windows, so the few matching windows are stored with their own words and checked there. Larger benchmarks are matched as before.
Effect: at 0.6 GB of input CPU 758 -> 779 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 53 -> 61 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6093 -> 5260 s, shuffle 7.06 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.07 GB, longest task 136 -> 130 s, peak JVM execution memory of a task 136 -> 77 MB; with hot keys, at 0.6 GB of input CPU 419 -> 336 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -148,6 +148,42 @@ def _windows(texts: DataFrame, n: int, short: list[int]) -> DataFrame:
     return texts.select(*others, "as_names", "length", F.posexplode("windows").alias("start", "window"))
 
 
+def _same_pattern(words: Column, start: Column, length: Column, as_names: Column, pattern: Column) -> Column:
+    return _slot_pattern(_read(F.slice(words, start, length), as_names)) == pattern
+
+
+def _found_with_words(docs: DataFrame, items: DataFrame, n: int, short: list[int]) -> DataFrame:
+    """The items' windows found in documents, for items that are sent to all tasks.
+
+    No window is shuffled, so the few that match take their words along and the documents are read once.
+    """
+    texts = docs.select("doc_id", "doc_key", template_words("text").alias("words")).withColumn("text_words", F.col("words"))
+    found = _windows(texts, n, short).drop("length").join(F.broadcast(items), "window")
+    words = F.when(F.col("pattern").isNotNull(), F.slice("text_words", F.col("start") + 1, F.col("length")))
+    found = found.select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window", "as_names", "length", "pattern", words.alias("words"))
+    found = saved(found, "matching-windows")
+    same = _same_pattern(F.col("words"), F.lit(1), F.col("length"), F.col("as_names"), F.col("pattern"))
+    return found.filter(F.col("pattern").isNull() | same)
+
+
+def _found_then_asked(docs: DataFrame, items: DataFrame, n: int, short: list[int]) -> DataFrame:
+    """The same for items of any number: windows are shuffled without words, which are then asked of their documents."""
+    # Few windows match, and they are read twice; written, they spare the documents a third reading.
+    texts = docs.select("doc_id", "doc_key", template_words("text").alias("words"))
+    found = saved(_windows(texts, n, short).drop("length").join(items, "window"), "matching-windows")
+    sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window")
+    open_ = found.filter("pattern is not null").groupBy("doc_key").agg(
+        F.collect_set(F.struct("item_id", "n_item_windows", "item_window", "as_names", "start", "length", "pattern")).alias("open")
+    )
+
+    def same(o: Column) -> Column:
+        return _same_pattern(F.col("words"), o["start"] + 1, o["length"], o["as_names"], o["pattern"])
+
+    asked = docs.join(open_, "doc_key").select("doc_id", "doc_key", "open", template_words("text").alias("words"))
+    checked = asked.select("doc_id", "doc_key", F.explode(F.filter("open", same)).alias("o"))
+    return sure.union(checked.select("doc_id", "doc_key", "o.item_id", "o.n_item_windows", "o.item_window"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least: int = 1) -> DataFrame:
     """One row for each document and benchmark item that share at least ``least`` windows of ``n`` words.
 
@@ -176,27 +212,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 8, least:
     words = F.slice("item_words", F.col("start") + 1, F.col("length"))
     pattern = F.when(F.exists(words, _is_slot), _slot_pattern(words))
     items = items.select("item_id", "n_item_windows", "item_window", "window", "length", pattern.alias("pattern")).distinct()
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     if items.count() <= MOST_BROADCAST:
-        items = F.broadcast(items)
-
-    key = F.xxhash64("doc_id", "text").alias("doc_key")
-    found = _windows(docs.select("doc_id", key, template_words("text").alias("words")), n, short)
-    # Few windows match, and they are read twice; written, they spare the documents a second reading.
-    found = saved(found.drop("length").join(items, "window"), "matching-windows")
-    sure = found.filter("pattern is null").select("doc_id", "doc_key", "item_id", "n_item_windows", "item_window")
-    # Windows with placeholders need the words behind them, which only their documents are asked for.
-    open_ = found.filter("pattern is not null").groupBy("doc_key").agg(
-        F.collect_set(F.struct("item_id", "n_item_windows", "item_window", "as_names", "start", "length", "pattern")).alias("open")
-    )
-    asked = docs.select("doc_id", key, "text").join(open_, "doc_key")
-    asked = asked.select("doc_id", "doc_key", "open", template_words("text").alias("words"))
-
-    def same(o: Column) -> Column:
-        return _slot_pattern(_read(F.slice("words", o["start"] + 1, o["length"]), o["as_names"])) == o["pattern"]
-
-    checked = asked.select("doc_id", "doc_key", F.explode(F.filter("open", same)).alias("o"))
-    checked = checked.select("doc_id", "doc_key", "o.item_id", "o.n_item_windows", "o.item_window")
-    matches = sure.union(checked).groupBy("doc_id", "doc_key", "item_id", "n_item_windows")
+        found = _found_with_words(docs, items, n, short)
+    else:
+        found = _found_then_asked(docs, items, n, short)
+    matches = found.groupBy("doc_id", "doc_key", "item_id", "n_item_windows")
     matches = matches.agg(F.count_distinct("item_window").alias("n_windows"))
     matches = matches.filter(F.col("n_windows") >= F.least(F.lit(least), "n_item_windows"))
     return matches.select("doc_id", "item_id", "n_windows", "n_item_windows", "doc_key")
